@@ -1,0 +1,33 @@
+"""Joins of a large fact table to small per-day dimensions."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
+    """Hint ``dim`` for broadcast only after proving it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
+    large the dimension turns out to be.  Above the bound the dimension is
+    returned unhinted and the planner shuffles both sides (sort-merge join,
+    with adaptive skew handling for a busy key).
+    """
+    n = dim.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(dim)
+    log.warning("dimension has more than %d rows; joining without broadcast", max_rows)
+    return dim
+
+
+def left_join_on(fact: DataFrame, dim: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Left equi-join keeping every fact row; a null key matches nothing.
+
+    A key repeated in ``dim`` multiplies the matching fact rows.
+    """
+    return fact.join(bounded_broadcast(dim, max_rows), on=key, how="left")
