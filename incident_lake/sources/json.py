@@ -28,7 +28,7 @@ def read_json_array_files(spark: SparkSession, path: str, element: T.StructType)
     Spark file source.  ``source_file`` names the file a record came from.
     A file that is not one complete array gives no rows.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     extra = [c for c in files.columns if c != "value"]
     parsed = files.select(
         *extra,
