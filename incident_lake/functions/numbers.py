@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from incident_lake.functions.text import blank_to_null
+from incident_lake.functions.text import blank_to_null, strip_whitespace
 from incident_lake.functions.validation import fail_unless
 
 # A decimal number, optionally signed and with an exponent.  NaN and
@@ -30,9 +30,22 @@ def strict_number(c: Column) -> tuple[Column, Column]:
     return value, check
 
 
+def _decimal_to_int(text: Column) -> Column:
+    # Spark's text-to-decimal cast is a strict decimal parser: it trims ASCII
+    # white space and rejects NaN, Infinity, hex and suffixed forms (1d) that
+    # a cast to double would accept.  Scale 18 keeps truncation exact except
+    # beyond the 18th decimal.
+    return text.try_cast("decimal(38,18)").try_cast("int")
+
+
 def lenient_int(c: Column) -> Column:
     """Read text as an int; blank or anything but a whole number gives null."""
-    text = blank_to_null(c)
+    s = c.cast("string")
+    fast = s.try_cast("int")
+    return F.coalesce(fast, F.when(s.isNotNull(), lenient_whole(strip_whitespace(s))))
+
+
+def lenient_whole(text: Column) -> Column:
     return F.when(text.rlike(WHOLE_PATTERN), text.try_cast("int"))
 
 
@@ -40,8 +53,11 @@ def casualty_count(c: Column) -> Column:
     """A casualty count: decimal text truncated toward zero, else 0.
 
     Null, empty and non-numeric text (``x``, ``N/A``) count as 0; ``1.0`` and
-    `` 1`` count as 1.  A value beyond the int range also gives 0.
+    `` 1`` count as 1.  A value beyond the int range also gives 0.  The
+    common case costs one cast; only text that fails it pays for the Unicode
+    white-space strip.
     """
-    text = blank_to_null(c)
-    as_int = F.when(_is_decimal(text), text.try_cast("double").try_cast("int"))
-    return F.coalesce(as_int, F.lit(0))
+    s = c.cast("string")
+    fast = _decimal_to_int(s)
+    slow = F.when(s.isNotNull(), _decimal_to_int(strip_whitespace(s)))
+    return F.coalesce(fast, slow, F.lit(0))

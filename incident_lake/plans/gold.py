@@ -31,14 +31,19 @@ _FLAGS = ("high_impact_holiday", "partial_impact_holiday", "low_impact_holiday")
 def from_min_date(collisions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Collisions dated on or after ``settings.min_date``, with no upper bound.
 
-    The comparison is on ``date`` itself so it reaches the Parquet scan; when
-    the frame carries the ``year`` partition column, a year predicate is
-    added so whole folders are skipped.
+    On stored silver the comparison on ``date`` reaches the Parquet scan as a
+    pushed filter; see :func:`prune_years` for skipping whole folders.
     """
-    out = collisions.where(F.col("date") >= F.lit(settings.min_date))
-    if "year" in collisions.columns:
-        out = out.where(F.col("year") >= F.lit(settings.min_year))
-    return out
+    return collisions.where(F.col("date") >= F.lit(settings.min_date))
+
+
+def prune_years(stored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Skip ``year=`` folders before ``min_year`` of a table read from its folder.
+
+    Spark prunes partitions only for a predicate on the partition column
+    itself, not for one on ``date``, so the year predicate is stated too.
+    """
+    return stored.where(F.col("year") >= F.lit(settings.min_year))
 
 
 def join_holidays(collisions: DataFrame, holidays: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -176,6 +181,8 @@ def build_gold(
     Returns the stored Parquet read back.
     """
     c = resolve_table(spark, collisions, SILVER_COLLISIONS, "collisions")
+    if not isinstance(collisions, DataFrame):
+        c = prune_years(c, settings)
     h = resolve_table(spark, holidays, SILVER_HOLIDAYS, "holidays")
     w = resolve_table(spark, weather, SILVER_WEATHER, "weather")
     paths = GoldPaths(gold_root)
