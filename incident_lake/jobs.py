@@ -520,3 +520,20 @@ def json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = lake_for(spark, tables_dir, "json_sink")
     write_json_lines(holiday_records(spark, tables_dir), lake.holiday_records)
     return spark.read.schema(HOLIDAY_RECORDS).json(lake.holiday_records)
+
+
+# ------------------------------------------------------------ day-level views
+
+
+def daily_citywide_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from incident_lake.plans import daily
+
+    return daily.daily_citywide_stats(
+        silver_collisions(spark, tables_dir), silver_holidays(spark, tables_dir), silver_weather(spark, tables_dir), S
+    )
+
+
+def holiday_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from incident_lake.plans import daily
+
+    return daily.holiday_lift(silver_collisions(spark, tables_dir), silver_holidays(spark, tables_dir), S)

@@ -402,3 +402,41 @@ SELECT collision_id, crash_date, crash_time, borough, zip_code, latitude, longit
 FROM crash_reports"""
 
 WEATHER_TEXT_SQL = "SELECT * FROM weather_daily"
+
+# ------------------------------------------------------------ day-level views
+DAILY_CITYWIDE_STATS_SQL = _W + """,
+day_totals AS (
+  SELECT "date", COUNT(*) AS crashes, SUM(number_of_persons_injured) AS persons_injured,
+         SUM(number_of_persons_killed) AS persons_killed
+  FROM recent_collisions GROUP BY "date"
+),
+day_holidays AS (
+  SELECT "date", list_sort(list(DISTINCT holiday_name) FILTER (WHERE holiday_name IS NOT NULL)) AS holiday_names,
+         bool_or(COALESCE(list_has_any(types, ['Public', 'Bank']), false)) AS high_impact_holiday
+  FROM silver_holidays WHERE "date" IS NOT NULL GROUP BY "date"
+),
+day_weather AS (
+  SELECT "date", bool_or(has_snow) AS has_snow, bool_or(has_rain) AS has_rain, bool_or(is_foggy) AS is_foggy,
+         MAX(temp_max_c) AS max_temp, MIN(temp_min_c) AS min_temp
+  FROM silver_weather GROUP BY "date"
+)
+SELECT d."date", isodow(d."date") >= 6 AS is_weekend, CAST(d.crashes AS BIGINT) AS crashes,
+       CAST(d.persons_injured AS BIGINT) AS persons_injured, CAST(d.persons_killed AS BIGINT) AS persons_killed,
+       COALESCE(h.holiday_names, []::VARCHAR[]) AS holiday_names,
+       COALESCE(h.high_impact_holiday, false) AS high_impact_holiday,
+       COALESCE(w.has_rain, false) AS has_rain, COALESCE(w.has_snow, false) AS has_snow,
+       COALESCE(w.is_foggy, false) AS is_foggy, w.max_temp, w.min_temp,
+       CASE WHEN COALESCE(w.has_snow, false) THEN 'Snow' WHEN COALESCE(w.has_rain, false) THEN 'Rain'
+            WHEN COALESCE(w.is_foggy, false) THEN 'Fog' ELSE 'Clear' END AS weather_condition
+FROM day_totals d LEFT JOIN day_holidays h ON d."date" = h."date" LEFT JOIN day_weather w ON d."date" = w."date" """
+
+HOLIDAY_LIFT_SQL = _W + """,
+days AS (SELECT "date", COUNT(*) AS crashes, isodow("date") AS dow FROM recent_collisions GROUP BY "date"),
+names AS (SELECT DISTINCT "date", holiday_name FROM silver_holidays
+          WHERE "date" IS NOT NULL AND holiday_name IS NOT NULL),
+baseline AS (SELECT dow, AVG(crashes) AS expected FROM days
+             WHERE "date" NOT IN (SELECT "date" FROM names) GROUP BY dow)
+SELECT n.holiday_name, CAST(COUNT(*) AS BIGINT) AS days, AVG(d.crashes) AS avg_crashes,
+       AVG(b.expected) AS expected_crashes, AVG(d.crashes) / AVG(b.expected) AS lift
+FROM days d JOIN names n ON d."date" = n."date" LEFT JOIN baseline b ON d.dow = b.dow
+GROUP BY n.holiday_name"""
