@@ -31,10 +31,9 @@ def strict_number(c: Column) -> tuple[Column, Column]:
 
 
 def _decimal_to_int(text: Column) -> Column:
-    # Spark's text-to-decimal cast is a strict decimal parser: it trims ASCII
-    # white space and rejects NaN, Infinity, hex and suffixed forms (1d) that
-    # a cast to double would accept.  Scale 18 keeps truncation exact except
-    # beyond the 18th decimal.
+    # Spark's text-to-decimal cast is a strict decimal parser: it rejects
+    # NaN, Infinity, hex and suffixed forms (1d) that a cast to double would
+    # accept.  Scale 18 keeps truncation exact except beyond the 18th decimal.
     return text.try_cast("decimal(38,18)").try_cast("int")
 
 
@@ -53,11 +52,10 @@ def casualty_count(c: Column) -> Column:
     """A casualty count: decimal text truncated toward zero, else 0.
 
     Null, empty and non-numeric text (``x``, ``N/A``) count as 0; ``1.0`` and
-    `` 1`` count as 1.  A value beyond the int range also gives 0.  The
-    common case costs one cast; only text that fails it pays for the Unicode
-    white-space strip.
+    `` 1`` count as 1.  A value beyond the int range also gives 0.  Plain
+    digits, nearly every value, take one integer cast; only the rest pay for
+    the Unicode white-space strip and the decimal parse.
     """
     s = c.cast("string")
-    fast = _decimal_to_int(s)
     slow = F.when(s.isNotNull(), _decimal_to_int(strip_whitespace(s)))
-    return F.coalesce(fast, slow, F.lit(0))
+    return F.coalesce(s.try_cast("int"), slow, F.lit(0))

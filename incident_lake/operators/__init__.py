@@ -1,6 +1,6 @@
 """Reusable relational operators: size-checked joins and data-quality checks."""
 
-from incident_lake.operators.joins import bounded_broadcast, left_join_on
+from incident_lake.operators.joins import bounded_broadcast, bounded_broadcasts, left_join_on
 from incident_lake.operators.quality import (
     DataQualityError,
     non_empty_report,
@@ -11,6 +11,7 @@ from incident_lake.operators.quality import (
 __all__ = [
     "DataQualityError",
     "bounded_broadcast",
+    "bounded_broadcasts",
     "left_join_on",
     "non_empty_report",
     "null_profile",

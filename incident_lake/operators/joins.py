@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +27,32 @@ def bounded_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
     return dim
 
 
-def left_join_on(fact: DataFrame, dim: DataFrame, key: str, max_rows: int) -> DataFrame:
+def bounded_broadcasts(dims: Sequence[DataFrame], max_rows: int) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several dimensions, proven in one job.
+
+    Each dimension contributes at most ``max_rows + 1`` marker rows to one
+    global count, so the proof costs a single small job however many
+    dimensions a plan joins.
+    """
+    probes = [d.limit(max_rows + 1).select(F.lit(i).alias("dim")) for i, d in enumerate(dims)]
+    union = reduce(DataFrame.unionByName, probes)
+    counts = union.agg(*[F.count_if(F.col("dim") == i).alias(f"n{i}") for i in range(len(dims))]).first()
+    out = []
+    for i, d in enumerate(dims):
+        if counts[f"n{i}"] <= max_rows:
+            out.append(F.broadcast(d))
+        else:
+            log.warning("dimension %d has more than %d rows; joining without broadcast", i, max_rows)
+            out.append(d)
+    return out
+
+
+def left_join_on(fact: DataFrame, dim: DataFrame, key: str, max_rows: int | None) -> DataFrame:
     """Left equi-join keeping every fact row; a null key matches nothing.
 
-    A key repeated in ``dim`` multiplies the matching fact rows.
+    A key repeated in ``dim`` multiplies the matching fact rows.  With
+    ``max_rows`` the dimension is size-checked for broadcast here; pass None
+    when it was already checked (see :func:`bounded_broadcasts`).
     """
-    return fact.join(bounded_broadcast(dim, max_rows), on=key, how="left")
+    side = dim if max_rows is None else bounded_broadcast(dim, max_rows)
+    return fact.join(side, on=key, how="left")

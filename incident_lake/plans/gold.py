@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_lake.functions import impact_flags
-from incident_lake.operators import left_join_on
+from incident_lake.operators import bounded_broadcasts, left_join_on
 from incident_lake.schemas import GOLD_DAILY_STATS, SILVER_COLLISIONS, SILVER_HOLIDAYS, SILVER_WEATHER
 from incident_lake.settings import DEFAULT, GOLD_KEYS, NON_HOLIDAY, Settings
 from incident_lake.sinks import write_csv, write_sorted
@@ -68,8 +68,17 @@ def enrich_collisions(
     are independent tests of the type list.
     """
     base = from_min_date(collisions, settings)
-    joined = join_weather(join_holidays(base, holidays, settings), weather, settings)
     flags = impact_flags(F.col("types"))
+    # The flags depend only on the holiday row, so they are computed on the
+    # small side before the join rather than once per collision.
+    h, w = bounded_broadcasts(
+        [
+            holidays.select("date", "holiday_name", "types", *[flags[f].alias(f) for f in _FLAGS]),
+            weather.select("date", *WEATHER_CONTEXT),
+        ],
+        settings.broadcast_max_rows,
+    )
+    joined = left_join_on(left_join_on(base, h, "date", None), w, "date", None)
     return joined.select(
         *base.columns,
         F.coalesce(F.col("holiday_name"), F.lit(NON_HOLIDAY)).alias("holiday_name"),
@@ -77,7 +86,7 @@ def enrich_collisions(
         "temp_max_c",
         "temp_min_c",
         *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("has_rain", "has_snow", "is_foggy")],
-        *[flags[f].alias(f) for f in _FLAGS],
+        *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in _FLAGS],
         F.col("temp_max_c").alias("max_temp"),
         F.col("temp_min_c").alias("min_temp"),
     )
@@ -120,8 +129,8 @@ def daily_stats(
         F.col("temp_max_c").alias("max_temp"),
         F.col("temp_min_c").alias("min_temp"),
     )
-    joined = left_join_on(partial, holiday_ctx, "date", settings.broadcast_max_rows)
-    joined = left_join_on(joined, weather_ctx, "date", settings.broadcast_max_rows)
+    holiday_ctx, weather_ctx = bounded_broadcasts([holiday_ctx, weather_ctx], settings.broadcast_max_rows)
+    joined = left_join_on(left_join_on(partial, holiday_ctx, "date", None), weather_ctx, "date", None)
     keyed = joined.select(
         *CELL_PLACE,
         F.coalesce(F.col("holiday_name"), F.lit(NON_HOLIDAY)).alias("holiday_name"),
