@@ -317,7 +317,7 @@ def weather_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collision_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.collision_duplicates(raw_collisions(spark, tables_dir))
+    return audits.collision_duplicates(raw_collisions(spark, tables_dir), S)
 
 
 def missing_holiday_years(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_lake.operators import bounded_broadcast
+from incident_lake.operators import bounded_broadcast, bounded_broadcasts
 from incident_lake.settings import DEFAULT, Settings
 
 
@@ -16,9 +16,10 @@ def _crashes_per_date(collisions: DataFrame) -> DataFrame:
 def holiday_fanout(holidays: DataFrame, collisions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Dates with two or more holiday rows, their names and their crash count.
 
-    Each crash of such a date counts ``holiday_rows`` times in gold.  Crashes
-    are counted per date first (map-side combined), so only one row per day
-    meets the small set of fan-out dates.
+    Each crash of such a date counts ``holiday_rows`` times in gold.  The
+    fan-out dates come from the small holiday table; collisions are first
+    narrowed to those dates with a size-checked broadcast semi-join, so only
+    their lines are counted.
     """
     fanout = (
         holidays.where(F.col("date").isNotNull())
@@ -29,10 +30,10 @@ def holiday_fanout(holidays: DataFrame, collisions: DataFrame, settings: Setting
         )
         .where(F.col("holiday_rows") >= 2)
     )
-    per_day = _crashes_per_date(collisions)
-    return (
-        fanout.join(per_day, "date", "left")
-        .select("date", "holiday_rows", "names", F.coalesce(F.col("crashes"), F.lit(0)).alias("crashes"))
+    (dates,) = bounded_broadcasts([fanout.select("date")], settings.broadcast_max_rows)
+    per_day = _crashes_per_date(collisions.join(dates, "date", "left_semi"))
+    return fanout.join(per_day, "date", "left").select(
+        "date", "holiday_rows", "names", F.coalesce(F.col("crashes"), F.lit(0)).alias("crashes")
     )
 
 
@@ -43,18 +44,22 @@ def weather_coverage_gaps(collisions: DataFrame, weather: DataFrame, settings: S
     return per_day.join(days, "date", "left_anti")
 
 
-def collision_duplicates(raw: DataFrame) -> DataFrame:
+def collision_duplicates(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Collision ids on two or more lines: ``copies`` and distinct ``versions``.
 
     Lines are compared on every column, a null equal to a null (grouping
-    semantics).  Exact repeats collapse in a first aggregate over whole
-    lines, combined map-side; the second aggregate counts versions per id.
+    semantics).  Copies are counted per id first, with map-side combining,
+    so the full feed is never shuffled; only the lines of repeated ids are
+    then compared whole.  The repeated ids are broadcast when their count is
+    proven small, and joined by shuffle otherwise (adaptive execution splits
+    an id that holds a large share of lines).
     """
-    line_cols = [c for c in raw.columns]
-    versions = raw.groupBy(*line_cols).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        versions.groupBy("collision_id")
-        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("copies") >= 2)
-        .select("collision_id", F.col("copies").cast("bigint"), F.col("versions").cast("bigint"))
+    copies = (
+        raw.groupBy("collision_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    )
+    (repeated,) = bounded_broadcasts([copies], settings.broadcast_max_rows)
+    lines = raw.join(repeated.select("collision_id"), "collision_id", "left_semi")
+    versions = lines.distinct().groupBy("collision_id").agg(F.count(F.lit(1)).alias("versions"))
+    return repeated.join(versions, "collision_id").select(
+        "collision_id", F.col("copies").cast("bigint"), F.col("versions").cast("bigint")
     )
