@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from collections import defaultdict
 
@@ -86,4 +85,3 @@ def test_constant_feature_gets_zero(spark):
     rows = dict(analytics.solve_least_squares(analytics.normal_equation_sums(obs).first().asDict()))
     assert rows["has_rain"] == 0.0 and rows["high_impact_holiday"] == 0.0
     assert rows["is_weekend"] != 0.0
-    _ = dt

@@ -17,7 +17,7 @@ from incident_lake.functions.dates import is_weekend
 from incident_lake.operators.quality import DataQualityError, null_profile, warn_on_nulls
 from incident_lake.plans import bronze, gold, reports, silver
 from incident_lake.plans.pipeline import quality_gate
-from incident_lake.schemas import GOLD_DAILY_STATS, HOLIDAY_RESPONSES, RAW_WEATHER, SILVER_COLLISIONS
+from incident_lake.schemas import GOLD_DAILY_STATS, HOLIDAY_RESPONSES, RAW_WEATHER
 from incident_lake.settings import Settings
 from incident_lake.sinks import write_csv, write_partitioned
 from incident_lake.sources.csv import read_csv_text, read_csv_typed

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from frames import holidays, weather
 from incident_lake.plans import gold, silver
@@ -62,4 +61,3 @@ def test_gold_stream_counts_late_lines_once(spark, tmp):
     assert got == want
     jan1 = [r for r in read_streamed_gold(spark, cells).collect() if r["date"] == D(2024, 1, 1)]
     assert jan1[0]["total_accidents"] == 3 and jan1[0]["number_of_persons_injured"] == 5
-    _ = F
