@@ -537,3 +537,7 @@ def holiday_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     from incident_lake.plans import daily
 
     return daily.holiday_lift(silver_collisions(spark, tables_dir), silver_holidays(spark, tables_dir), S)
+
+
+def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coll.hourly_profile(_recent_collisions(spark, tables_dir))

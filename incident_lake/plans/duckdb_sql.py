@@ -440,3 +440,18 @@ SELECT n.holiday_name, CAST(COUNT(*) AS BIGINT) AS days, AVG(d.crashes) AS avg_c
        AVG(b.expected) AS expected_crashes, AVG(d.crashes) / AVG(b.expected) AS lift
 FROM days d JOIN names n ON d."date" = n."date" LEFT JOIN baseline b ON d.dow = b.dow
 GROUP BY n.holiday_name"""
+
+HOURLY_PROFILE_SQL = _W + """,
+timed AS (
+  SELECT *, trim(crash_time) AS t,
+         TRY_CAST(regexp_extract(trim(crash_time), '^([0-9]{1,2}):([0-9]{2})$', 1) AS INTEGER) AS h,
+         TRY_CAST(regexp_extract(trim(crash_time), '^([0-9]{1,2}):([0-9]{2})$', 2) AS INTEGER) AS m
+  FROM recent_collisions
+)
+SELECT CASE WHEN regexp_matches(t, '^[0-9]{1,2}:[0-9]{2}$') AND h BETWEEN 0 AND 23 AND m BETWEEN 0 AND 59
+             AND t NOT IN ('0:00', '00:00') THEN h END AS hour,
+       CAST(COUNT(*) AS BIGINT) AS crashes,
+       CAST(SUM(number_of_persons_injured) AS BIGINT) AS persons_injured,
+       CAST(SUM(number_of_persons_killed) AS BIGINT) AS persons_killed,
+       (SUM(number_of_persons_injured) + SUM(number_of_persons_killed)) / CAST(COUNT(*) AS DOUBLE) AS severity_rate
+FROM timed GROUP BY 1"""
