@@ -1,9 +1,10 @@
 """Structured Streaming versions of the collision ingest and the gold cells."""
 
 from incident_lake.streaming.collisions import (
+    compact_streamed_gold,
     read_streamed_gold,
     start_daily_stats_stream,
     start_silver_collisions_stream,
 )
 
-__all__ = ["read_streamed_gold", "start_daily_stats_stream", "start_silver_collisions_stream"]
+__all__ = ["compact_streamed_gold", "read_streamed_gold", "start_daily_stats_stream", "start_silver_collisions_stream"]

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from incident_lake.plans.gold import aggregate_cells, enrich_collisions
+from incident_lake.plans.gold import GOLD_ORDER, aggregate_cells, enrich_collisions
 from incident_lake.plans.silver import standardize_collisions
 from incident_lake.schemas import GOLD_DAILY_STATS, RAW_COLLISIONS
 from incident_lake.settings import DEFAULT, GOLD_KEYS, Settings
+from incident_lake.sinks import write_sorted
 
 
 def _raw_stream(
@@ -114,3 +115,16 @@ def read_streamed_gold(spark: SparkSession, updates_dir: str) -> DataFrame:
     values = [f.name for f in GOLD_DAILY_STATS.fields if f.name not in GOLD_KEYS]
     latest = versions.groupBy(*GOLD_KEYS).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*GOLD_KEYS, *[F.col("v")[c].alias(c) for c in values])
+
+
+def compact_streamed_gold(spark: SparkSession, updates_dir: str, target: str) -> DataFrame:
+    """Store the current gold cells as one table at ``target`` and return it read back.
+
+    Readers of the compacted table no longer merge every batch's versions.
+    ``target`` must differ from ``updates_dir``: the plan reads the log while
+    the target is replaced.
+    """
+    if target.rstrip("/") == updates_dir.rstrip("/"):
+        raise ValueError("the compacted table must not replace the batch log it is built from")
+    write_sorted(read_streamed_gold(spark, updates_dir), target, GOLD_ORDER)
+    return spark.read.schema(GOLD_DAILY_STATS).parquet(target)

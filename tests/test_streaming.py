@@ -10,7 +10,12 @@ from frames import holidays, weather
 from incident_lake.plans import gold, silver
 from incident_lake.schemas import RAW_COLLISIONS, SILVER_COLLISIONS
 from incident_lake.sources.parquet import read_partitioned
-from incident_lake.streaming import read_streamed_gold, start_daily_stats_stream, start_silver_collisions_stream
+from incident_lake.streaming import (
+    compact_streamed_gold,
+    read_streamed_gold,
+    start_daily_stats_stream,
+    start_silver_collisions_stream,
+)
 
 D = dt.date
 
@@ -61,3 +66,14 @@ def test_gold_stream_counts_late_lines_once(spark, tmp):
     assert got == want
     jan1 = [r for r in read_streamed_gold(spark, cells).collect() if r["date"] == D(2024, 1, 1)]
     assert jan1[0]["total_accidents"] == 3 and jan1[0]["number_of_persons_injured"] == 5
+
+
+def test_compaction_keeps_latest_cells(spark, tmp):
+    landing, cells, ckpt = (os.path.join(tmp, p) for p in ("landing", "cells", "ckpt"))
+    h = holidays(spark, [])
+    w = weather(spark, [])
+    for batch in BATCHES:
+        _lines(spark, batch).write.mode("append").parquet(landing)
+        start_daily_stats_stream(spark, landing, h, w, cells, ckpt).awaitTermination()
+    compacted = compact_streamed_gold(spark, cells, os.path.join(tmp, "gold"))
+    assert sorted(tuple(r) for r in compacted.collect()) == sorted(tuple(r) for r in read_streamed_gold(spark, cells).collect())
