@@ -1,4 +1,4 @@
-"""Column contracts and business constants, with defaults matching the feeds."""
+"""Column layout and business constants, with defaults matching the feeds."""
 
 from __future__ import annotations
 
