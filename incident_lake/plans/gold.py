@@ -29,23 +29,19 @@ _FLAGS = ("high_impact_holiday", "partial_impact_holiday", "low_impact_holiday")
 
 
 def from_min_date(collisions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Collisions dated on or after ``settings.min_date``, with no upper bound.
+    """Collisions dated on or after ``settings.min_date`` (1 January), with no upper bound.
 
-    On stored silver the comparison on ``date`` reaches the Parquet scan as a
-    pushed filter; see :func:`prune_years` for skipping whole folders.
+    With a ``year`` column the test is ``year >= min_year``, which is the
+    same cut: on stored silver it skips whole ``year=`` folders (Spark prunes
+    partitions only for predicates on the partition column), and on silver
+    computed in the same plan it reads the year without parsing the date
+    again.  A frame without ``year`` is compared on ``date``.
     """
+    if "year" in collisions.columns:
+        return collisions.where(F.col("year") >= F.lit(settings.min_year))
     return collisions.where(F.col("date") >= F.lit(settings.min_date))
 
 
-def prune_years(stored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Skip ``year=`` folders before ``min_year`` of a table read from its folder.
-
-    Spark prunes partitions only for a predicate on the partition column
-    itself, not for one on ``date``, so the year predicate is stated too.
-    """
-    return stored.where(F.col("year") >= F.lit(settings.min_year))
-
-
 def join_holidays(collisions: DataFrame, holidays: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Left join on date to every holiday of the day; unmatched rows get nulls."""
     h = holidays.select("date", "holiday_name", "types")
@@ -190,8 +186,6 @@ def build_gold(
     Returns the stored Parquet read back.
     """
     c = resolve_table(spark, collisions, SILVER_COLLISIONS, "collisions")
-    if not isinstance(collisions, DataFrame):
-        c = prune_years(c, settings)
     h = resolve_table(spark, holidays, SILVER_HOLIDAYS, "holidays")
     w = resolve_table(spark, weather, SILVER_WEATHER, "weather")
     paths = GoldPaths(gold_root)

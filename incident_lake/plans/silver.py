@@ -65,14 +65,13 @@ def standardize_collisions(raw: DataFrame, settings: Settings = DEFAULT) -> Data
         else:
             exprs.append(F.col(name).cast("string").alias(name))
     exprs.append(parsed.alias("date"))
+    # Rows that pass the check hold exactly M/d/yyyy, so the year is the text's
+    # last field; reading it there keeps a year filter from parsing again.
+    exprs.append(F.substring_index(F.col("crash_date"), "/", -1).try_cast("int").alias("year"))
     out = df.where(date_ok).select(exprs)
     return out.withColumns(
-        {
-            "is_weekend": is_weekend(F.col("date")),
-            "year": calendar_year(F.col("date")),
-            "month": calendar_month(F.col("date")),
-        }
-    )
+        {"is_weekend": is_weekend(F.col("date")), "month": calendar_month(F.col("date"))}
+    ).select(*df.columns, "date", "is_weekend", "year", "month")
 
 
 def standardize_holidays(records: DataFrame) -> DataFrame:

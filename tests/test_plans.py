@@ -44,7 +44,7 @@ def test_crash_side_has_one_exchange(spark, small_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_stored_silver_prunes_years_and_pushes_date(spark, small_dir, tmp):
+def test_stored_silver_prunes_years(spark, small_dir, tmp):
     logging.disable(logging.WARNING)
     from incident_lake.plans import silver
     from incident_lake.schemas import SILVER_COLLISIONS
@@ -52,10 +52,9 @@ def test_stored_silver_prunes_years_and_pushes_date(spark, small_dir, tmp):
 
     path = f"{tmp}/c"
     silver.write_silver_collisions(jobs.silver_collisions(spark, small_dir), path)
-    stored = gold.from_min_date(gold.prune_years(resolve_table(spark, path, SILVER_COLLISIONS)))
+    stored = gold.from_min_date(resolve_table(spark, path, SILVER_COLLISIONS))
     plan = _formatted(stored)
-    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
-    assert "GreaterThanOrEqual(date,2020-01-01)" in plan
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan and ">= 2020)" in plan
 
 
 def test_report_reads_only_needed_columns(spark, small_dir):
