@@ -51,7 +51,9 @@ def standardize_collisions(raw: DataFrame, settings: Settings = DEFAULT) -> Data
     reads casualty counts leniently (junk is 0) and adds ``is_weekend``,
     ``year`` and ``month``.  Repeated lines and pre-cutoff years stay.
     """
-    date_source = next(s for s, d in settings.rename_map.items() if d == "crash_date")
+    date_source = next((s for s, d in settings.rename_map.items() if d == "crash_date"), None)
+    if date_source is None:
+        raise ValueError("the rename map names no source for crash_date")
     dated = raw.where(F.col(f"`{date_source}`").isNotNull())
     df = select_by_map(dated, settings.rename_map)
     metrics = [m for m in settings.metric_list if m in df.columns]
