@@ -31,10 +31,10 @@ def strict_number(c: Column) -> tuple[Column, Column]:
 
 
 def _decimal_to_int(text: Column) -> Column:
-    # Spark's text-to-decimal cast is a strict decimal parser: it rejects
-    # NaN, Infinity, hex and suffixed forms (1d) that a cast to double would
-    # accept.  Scale 18 keeps truncation exact except beyond the 18th decimal.
-    return text.try_cast("decimal(38,18)").try_cast("int")
+    # ASCII decimal text only (Java's decimal parser would also take other
+    # scripts' digits), cast through decimal rather than double so the
+    # truncation is exact up to the 18th decimal.
+    return F.when(_is_decimal(text), text.try_cast("decimal(38,18)").try_cast("int"))
 
 
 def lenient_int(c: Column) -> Column:
