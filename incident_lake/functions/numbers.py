@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from incident_lake.functions.text import blank_to_null, strip_whitespace
+from incident_lake.functions.text import strip_whitespace
 from incident_lake.functions.validation import fail_unless
 
 # A decimal number, optionally signed and with an exponent.  NaN and
@@ -22,11 +22,13 @@ def strict_number(c: Column) -> tuple[Column, Column]:
     """Read text as a double: blank gives null, other non-numbers fail.
 
     Returns ``(value, check)``; apply ``check`` with ``where`` so that the
-    failure fires even when only a row count is asked.
+    failure fires even when only a row count is asked.  An empty stripped
+    text fails the pattern, so it reads as null without a separate test.
     """
-    text = blank_to_null(c)
-    value = F.when(_is_decimal(text), text.cast("double"))
-    check = fail_unless(text.isNull() | _is_decimal(text), "not a number", c)
+    text = strip_whitespace(c)
+    number = _is_decimal(text)
+    value = F.when(number, text.cast("double"))
+    check = fail_unless(text.isNull() | (text == "") | number, "not a number", c)
     return value, check
 
 
