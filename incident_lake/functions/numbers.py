@@ -33,10 +33,14 @@ def strict_number(c: Column) -> tuple[Column, Column]:
 
 
 def _decimal_to_int(text: Column) -> Column:
-    # ASCII decimal text only (Java's decimal parser would also take other
-    # scripts' digits), cast through decimal rather than double so the
-    # truncation is exact up to the 18th decimal.
-    return F.when(_is_decimal(text), text.try_cast("decimal(38,18)").try_cast("int"))
+    # Cast through decimal rather than double so the truncation is exact up
+    # to the 18th decimal.
+    return text.try_cast("decimal(38,18)").try_cast("int")
+
+
+# A decimal number in ASCII digits with any surrounding white space; under
+# (?U) \d would also match other scripts' digits, so digits are spelled out.
+PADDED_DECIMAL_PATTERN = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def lenient_int(c: Column) -> Column:
@@ -56,8 +60,11 @@ def casualty_count(c: Column) -> Column:
     Null, empty and non-numeric text (``x``, ``N/A``) count as 0; ``1.0`` and
     `` 1`` count as 1.  A value beyond the int range also gives 0.  Plain
     digits, nearly every value, take one integer cast; only the rest pay for
-    the Unicode white-space strip and the decimal parse.
+    the pattern test, the Unicode white-space strip and the decimal parse.
+    The expression is kept small on purpose: it is repeated for eight
+    columns in one generated method, which the JIT stops compiling when it
+    grows too large.
     """
     s = c.cast("string")
-    slow = F.when(s.isNotNull(), _decimal_to_int(strip_whitespace(s)))
+    slow = F.when(s.rlike(PADDED_DECIMAL_PATTERN), _decimal_to_int(strip_whitespace(s)))
     return F.coalesce(s.try_cast("int"), slow, F.lit(0))
