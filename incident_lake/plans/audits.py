@@ -48,18 +48,22 @@ def collision_duplicates(raw: DataFrame, settings: Settings = DEFAULT) -> DataFr
     """Collision ids on two or more lines: ``copies`` and distinct ``versions``.
 
     Lines are compared on every column, a null equal to a null (grouping
-    semantics).  Copies are counted per id first, with map-side combining,
-    so the full feed is never shuffled; only the lines of repeated ids are
-    then compared whole.  The repeated ids are broadcast when their count is
-    proven small, and joined by shuffle otherwise (adaptive execution splits
-    an id that holds a large share of lines).
+    semantics).  Ids are counted first, reading only the id column with
+    map-side combining; the repeated ids are broadcast when their number is
+    proven small (else joined by shuffle, where adaptive execution splits an
+    id holding a large share of lines).  Only the lines of repeated ids are
+    then grouped whole, and both counts come from those lines, so the full
+    feed is never shuffled by all its columns.
     """
-    copies = (
-        raw.groupBy("collision_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    repeated_ids = (
+        raw.groupBy("collision_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+        .select("collision_id")
     )
-    (repeated,) = bounded_broadcasts([copies], settings.broadcast_max_rows)
-    lines = raw.join(repeated.select("collision_id"), "collision_id", "left_semi")
-    versions = lines.distinct().groupBy("collision_id").agg(F.count(F.lit(1)).alias("versions"))
-    return repeated.join(versions, "collision_id").select(
-        "collision_id", F.col("copies").cast("bigint"), F.col("versions").cast("bigint")
+    (repeated,) = bounded_broadcasts([repeated_ids], settings.broadcast_max_rows)
+    lines = raw.join(repeated, "collision_id", "left_semi")
+    per_line = lines.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("collision_id").agg(
+        F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("versions")
     )

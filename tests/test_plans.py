@@ -62,3 +62,11 @@ def test_report_reads_only_needed_columns(spark, small_dir):
     plan = _formatted(jobs.borough_severity(spark, small_dir))
     scan = [line for line in plan.splitlines() if line.startswith("ReadSchema: struct<crash_date")][0]
     assert "contributing_factor_vehicle_1" not in scan and "off_street_name" not in scan
+
+
+def test_duplicate_audit_compares_whole_lines_only_for_repeated_ids(spark, small_dir):
+    logging.disable(logging.WARNING)
+    tree = _formatted(jobs.collision_duplicate_audit(spark, small_dir)).split("\n\n")[0]
+    # One join: the lines meet the broadcast repeated ids before the whole-line aggregate.
+    assert tree.count("BroadcastHashJoin LeftSemi") == 1 and tree.count("Join") == 1
+    assert tree.index("BroadcastHashJoin LeftSemi") > tree.rindex("HashAggregate", 0, tree.index("BroadcastHashJoin"))
