@@ -11,6 +11,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heappop, heappush
 from struct import pack
 
@@ -20,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from incident_lake.llm.pretokens import pretokens, tokenizer_file
+from incident_lake.llm.pretokens import split_pretokens, text_parts, tokenizer_file
 
-KNOWN_PRETOKENS = 500_000
+KNOWN_PARTS = 400_000
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 BIT = [1 << i for i in range(256)]
 
@@ -89,25 +90,29 @@ def merge_pretoken(token: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class PretokenIds(dict):
-    """Ids of pre-tokens as little-endian 32-bit bytes, worked out when first asked for.
+class PartIds(dict):
+    """Ids of parts of texts as little-endian 32-bit bytes, worked out when first asked for.
 
-    Holds up to KNOWN_PRETOKENS, and as many of the generation before, from which those still in use return.
+    Holds up to KNOWN_PARTS, and as many of the generation before, from which those still in use return.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.older: dict[str, bytes] = {}
 
-    def __missing__(self, token: str) -> bytes:
-        if len(self) >= KNOWN_PRETOKENS:
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= KNOWN_PARTS:
             self.older = dict(self)
             self.clear()
-        ids = self.older.get(token)
+        ids = self.older.get(part)
         if ids is None:
-            part = merge_pretoken(token.encode(), self.ranks)
-            ids = pack(f"<{len(part)}i", *part)
-        self[token] = ids
+            tokens = split_pretokens(part)
+            if len(tokens) == 1:
+                merged = merge_pretoken(part.encode(), self.ranks)
+                ids = pack(f"<{len(merged)}i", *merged)
+            else:
+                ids = b"".join(map(self.__getitem__, tokens))
+        self[part] = ids
         return ids
 
 
@@ -119,13 +124,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def known_ids(path: str) -> PretokenIds:
-    return PretokenIds(read_ranks(path))
+def read_tokens(path: str) -> list[bytes]:
+    """The bytes of each id."""
+    ranks = read_ranks(path)
+    return sorted(ranks, key=ranks.__getitem__)
+
+
+@lru_cache(maxsize=2)
+def known_ids(path: str) -> PartIds:
+    return PartIds(read_ranks(path))
 
 
 def encode_text(text: str | None, path: str) -> np.ndarray:
     known = known_ids(path)
-    return np.frombuffer(b"".join(b"".join(map(known.__getitem__, x)) for x in pretokens(text or "")), "<i4")
+    return np.frombuffer(b"".join(b"".join(map(known.__getitem__, x)) for x in text_parts(text or "")), "<i4")
+
+
+def decode_ids(ids: list[int] | None, path: str) -> bytes:
+    return b"".join(map(read_tokens(path).__getitem__, ids or ()))
 
 
 def encode(text: Column, path: str) -> Column:
@@ -146,21 +162,36 @@ def decode(ids: Column, path: str) -> Column:
 
     @arrow_udf("binary")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {i: token for token, i in read_ranks(path).items()}
         for batch in batches:
-            yield pa.array([b"".join(map(tokens.__getitem__, x.as_py() or ())) for x in batch], pa.binary())
+            yield pa.array([decode_ids(x.as_py(), path) for x in batch], pa.binary())
 
     return text(ids)
 
 
+def round_trip(text: Column, path: str) -> Column:
+    """struct<n_tokens, ids_sha256, decoded_sha256>: digests of the ids, in decimal and joined by commas, and
+    of what they decode to. Encoding and decoding in one worker, it sends no ids through Spark."""
+
+    @arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decimal = list(map(str, range(len(read_tokens(path)))))
+        for batch in batches:
+            rows = []
+            for x in batch:
+                ids = encode_text(x.as_py(), path).tolist()
+                joined = ",".join(map(decimal.__getitem__, ids)).encode()
+                rows.append((len(ids), sha256(joined).hexdigest(), sha256(decode_ids(ids, path)).hexdigest()))
+            columns = zip(*rows) if rows else ((), (), ())
+            yield pa.StructArray.from_arrays(
+                [pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.string(), pa.string()))],
+                ["n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    return digests(text)
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    path = tokenizer_file(RANKS_FILE, tokenizer_dir)
     docs = spark.read.parquet(os.path.join(tables_dir, "documents.parquet")).select("doc_id", "text")
-    docs = docs.select("doc_id", encode(F.col("text"), path).alias("ids"))
-    return docs.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"),
-    )
+    path = tokenizer_file(RANKS_FILE, tokenizer_dir)
+    return docs.select("doc_id", round_trip(F.col("text"), path).alias("coded")).select("doc_id", "coded.*")

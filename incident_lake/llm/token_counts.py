@@ -2,7 +2,7 @@
 
 A batch of pre-tokens lies end to end in one array of symbols. In each step every pre-token applies its
 own lowest-ranked pair, all in the same few array operations, until none has a pair left; the symbols that
-remain are its tokens. A pre-token met before in the same worker is not merged again.
+remain are its tokens. A part of a text met before in the same worker is not merged again.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from incident_lake.llm.pretokens import pretokens, tokenizer_file
+from incident_lake.llm.pretokens import split_pretokens, text_parts, tokenizer_file
 
 NO_PAIR = np.iinfo(np.int32).max
-KNOWN_PRETOKENS = 1_000_000
-GROUP_PRETOKENS = 400_000
+KNOWN_PARTS = 600_000
+GROUP_PARTS = 300_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 
@@ -53,7 +53,7 @@ class MergeTable:
         self.rank = np.argsort(keys).astype(np.int32)
         self.keys = keys[self.rank]
         self.special = [x["content"] for x in content["added_tokens"]]
-        self.known: dict[str, int] = {}
+        self.known = {"": 0}
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self.width + right
@@ -106,25 +106,28 @@ class MergeTable:
         size = 0
         special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         for row, text in enumerate(texts):
-            parts = special.split(text or "")
-            totals[row] = len(parts) - 1
-            for part in parts:
-                for tokens in pretokens(part):
-                    group.append((row, tokens))
-                    size += len(tokens)
-                    if size >= GROUP_PRETOKENS:
+            segments = special.split(text or "")
+            totals[row] = len(segments) - 1
+            for segment in segments:
+                for parts in text_parts(segment):
+                    group.append((row, parts))
+                    size += len(parts)
+                    if size >= GROUP_PARTS:
                         self.add_counts(group, totals)
                         group, size = [], 0
         self.add_counts(group, totals)
         return totals
 
     def add_counts(self, group: list[tuple[int, list[str]]], totals: np.ndarray) -> None:
-        if len(self.known) > KNOWN_PRETOKENS:
-            self.known.clear()
-        if new := list(set().union(*(tokens for _, tokens in group)).difference(self.known)):
-            self.known.update(zip(new, self.count([x.encode() for x in new]).tolist()))
-        for row, tokens in group:
-            totals[row] += sum(map(self.known.__getitem__, tokens))
+        if len(self.known) > KNOWN_PARTS:
+            self.known = {"": 0}
+        new = set().union(*(parts for _, parts in group)).difference(self.known)
+        split = {part: split_pretokens(part) for part in new}
+        if tokens := list(set().union(*split.values()).difference(self.known)):
+            self.known.update(zip(tokens, self.count([x.encode() for x in tokens]).tolist()))
+        self.known.update((part, sum(map(self.known.__getitem__, tokens))) for part, tokens in split.items())
+        for row, parts in group:
+            totals[row] += sum(map(self.known.__getitem__, parts))
 
 
 @lru_cache(maxsize=2)
