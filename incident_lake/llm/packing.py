@@ -23,13 +23,15 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from incident_lake.llm.pretokens import tokenizer_file
+from incident_lake.llm.pretokens import text_pieces, tokenizer_file
 
 CAPACITY = 2048
 DOCUMENT_END = 0
 GROUP_DOCUMENTS = 100_000
 SMALLEST_SHARE = 0.1
 KNOWN_WORDS = 500_000
+GROUP_CHARS = 1 << 21
+CALL_WORDS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -46,25 +48,39 @@ class WordIds:
         self.older: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
-        coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(coded.ids, "<u4")
-        owner = np.array(coded.word_ids, np.int64)
-        ends = np.searchsorted(owner, np.arange(len(words)), side="right").tolist()
-        start = 0
-        for word, end in zip(words, ends):
-            self.known[word] = ids[start:end].tobytes()
-            start = end
-
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_WORDS:
+        for i in range(0, len(words), CALL_WORDS):
+            part = words[i : i + CALL_WORDS]
+            coded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4").tobytes()
+            ends = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(part)), side="right")
+            start = 0
+            for word, end in zip(part, ends.tolist()):
+                self.known[word] = ids[start:end]
+                start = end
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text. New words of many texts are tokenised in one call."""
+        coded: list[list[bytes]] = [[] for _ in texts]
+        group: list[tuple[int, list[str]]] = []
+        size = 0
+        for row, text in enumerate(texts):
+            for piece in text_pieces(text or ""):
+                group.append((row, piece.replace("\n", " ").split(" ")))
+                size += len(piece)
+                if size > GROUP_CHARS:
+                    self.add_ids(group, coded)
+                    group, size = [], 0
+        self.add_ids(group, coded)
+        return [np.frombuffer(b"".join(x), "<u4") for x in coded]
+
+    def add_ids(self, group: list[tuple[int, list[str]]], coded: list[list[bytes]]) -> None:
+        if len(self.known) > KNOWN_WORDS:
             self.older, self.known = self.known, {"": b""}
-            new = set(words).difference(self.known)
-        self.known.update((word, self.older[word]) for word in new.intersection(self.older))
-        if new := list(new.difference(self.older)):
-            self.learn(new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        new = set().union(*(words for _, words in group)).difference(self.known)
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        self.learn([word for word in new if word not in self.older])
+        for row, words in group:
+            coded[row].append(b"".join(map(self.known.__getitem__, words)))
 
 
 @lru_cache(maxsize=2)
@@ -82,8 +98,8 @@ def token_pieces(text: Column, path: str, capacity: int = CAPACITY) -> Column:
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found, ends = [], [0]
-            for text in batch:
-                ids = np.append(word_ids(path).encode(text.as_py() or ""), np.uint32(DOCUMENT_END)).astype("<u4")
+            for ids in word_ids(path).encode(batch.to_pylist()):
+                ids = np.append(ids, np.uint32(DOCUMENT_END)).astype("<u4")
                 parts = [(i, ids[i : i + capacity]) for i in range(0, len(ids), capacity)]
                 found += [(start, len(part), zlib.crc32(part.tobytes())) for start, part in parts]
                 ends.append(len(found))
