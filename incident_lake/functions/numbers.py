@@ -33,9 +33,10 @@ def strict_number(c: Column) -> tuple[Column, Column]:
 
 
 def _decimal_to_int(text: Column) -> Column:
-    # Cast through decimal rather than double so the truncation is exact up
-    # to the 18th decimal.
-    return text.try_cast("decimal(38,18)").try_cast("int")
+    # Without an exponent the text before the point is the truncated number ("-.5" leaves "-",
+    # which is 0). A decimal cast would round at its last place first.
+    plain = F.when(text.rlike("[eE]"), text).otherwise(F.concat(F.split_part(text, F.lit("."), F.lit(1)), F.lit(".")))
+    return F.coalesce(plain.try_cast("decimal(38,18)").try_cast("int"), F.when(text.rlike(r"^[+-]?\."), F.lit(0)))
 
 
 # A decimal number in ASCII digits with any surrounding white space; under

@@ -168,8 +168,7 @@ def dq_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
             "weather": raw_weather(spark, tables_dir),
         },
     )
-    require_non_empty(report)
-    return report
+    return spark.createDataFrame(require_non_empty(report), report.schema)
 
 
 def dq_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,8 +180,9 @@ def dq_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             "weather": (raw_weather(spark, tables_dir), "DATE"),
         },
     )
-    warn_on_nulls(profile.collect())
-    return profile
+    rows = profile.collect()
+    warn_on_nulls(rows)
+    return spark.createDataFrame(rows, profile.schema)
 
 
 # ------------------------------------------------------------------ reports
@@ -296,12 +296,12 @@ def filter_min_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def left_join_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    joined = gold.join_holidays(_recent_collisions(spark, tables_dir), silver_holidays(spark, tables_dir), S)
+    joined = gold.join_holidays(_recent_collisions(spark, tables_dir), silver_holidays(spark, tables_dir))
     return joined.select("date", "borough", "holiday_name", "types")
 
 
 def left_join_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    joined = gold.join_weather(_recent_collisions(spark, tables_dir), silver_weather(spark, tables_dir), S)
+    joined = gold.join_weather(_recent_collisions(spark, tables_dir), silver_weather(spark, tables_dir))
     return joined.select("date", "borough", *gold.WEATHER_CONTEXT)
 
 
@@ -317,7 +317,7 @@ def weather_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collision_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.collision_duplicates(raw_collisions(spark, tables_dir), S)
+    return audits.collision_duplicates(raw_collisions(spark, tables_dir))
 
 
 def missing_holiday_years(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Reusable relational operators: size-checked joins and data-quality checks."""
 
-from incident_lake.operators.joins import bounded_broadcast, bounded_broadcasts, left_join_on
 from incident_lake.operators.quality import (
     DataQualityError,
     non_empty_report,
@@ -10,9 +9,6 @@ from incident_lake.operators.quality import (
 
 __all__ = [
     "DataQualityError",
-    "bounded_broadcast",
-    "bounded_broadcasts",
-    "left_join_on",
     "non_empty_report",
     "null_profile",
     "require_non_empty",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_lake.functions import has_any_tag, is_weekend, weather_condition
-from incident_lake.operators import bounded_broadcast
 from incident_lake.plans.gold import from_min_date
 from incident_lake.settings import DEFAULT, HIGH_IMPACT_TAGS, Settings
 
@@ -51,7 +50,7 @@ def daily_crash_quantiles(
     error is at most 0.01% of the days.
     """
     days = daily_counts(collisions, settings)
-    wx = bounded_broadcast(daily_weather_flags(weather), settings.broadcast_max_rows)
+    wx = daily_weather_flags(weather)
     j = days.join(wx, "date", "left")
     cond = weather_condition(
         F.coalesce(F.col("has_snow"), F.lit(False)),
@@ -76,8 +75,8 @@ def regression_observations(
 ) -> DataFrame:
     """One row per observed date: ``y`` and the five 0/1 features."""
     days = daily_counts(collisions, settings)
-    wx = bounded_broadcast(daily_weather_flags(weather), settings.broadcast_max_rows)
-    hol = bounded_broadcast(daily_holiday_flag(holidays), settings.broadcast_max_rows)
+    wx = daily_weather_flags(weather)
+    hol = daily_holiday_flag(holidays)
     j = days.join(wx, "date", "left").join(hol, "date", "left")
     return j.select(
         F.col("y").cast("double").alias("y"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_lake.operators import bounded_broadcast, bounded_broadcasts
 from incident_lake.settings import DEFAULT, Settings
 
 
@@ -18,8 +17,7 @@ def holiday_fanout(holidays: DataFrame, collisions: DataFrame, settings: Setting
 
     Each crash of such a date counts ``holiday_rows`` times in gold.  The
     fan-out dates come from the small holiday table; collisions are first
-    narrowed to those dates with a size-checked broadcast semi-join, so only
-    their lines are counted.
+    narrowed to those dates with a semi-join, so only their lines are counted.
     """
     fanout = (
         holidays.where(F.col("date").isNotNull())
@@ -30,8 +28,7 @@ def holiday_fanout(holidays: DataFrame, collisions: DataFrame, settings: Setting
         )
         .where(F.col("holiday_rows") >= 2)
     )
-    (dates,) = bounded_broadcasts([fanout.select("date")], settings.broadcast_max_rows)
-    per_day = _crashes_per_date(collisions.join(dates, "date", "left_semi"))
+    per_day = _crashes_per_date(collisions.join(fanout.select("date"), "date", "left_semi"))
     return fanout.join(per_day, "date", "left").select(
         "date", "holiday_rows", "names", F.coalesce(F.col("crashes"), F.lit(0)).alias("crashes")
     )
@@ -40,30 +37,20 @@ def holiday_fanout(holidays: DataFrame, collisions: DataFrame, settings: Setting
 def weather_coverage_gaps(collisions: DataFrame, weather: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Crash dates from ``min_year`` on with no weather row, and their crash counts."""
     per_day = _crashes_per_date(collisions.where(F.col("date") >= F.lit(settings.min_date)))
-    days = bounded_broadcast(weather.select("date").distinct(), settings.broadcast_max_rows)
-    return per_day.join(days, "date", "left_anti")
+    return per_day.join(weather.select("date").distinct(), "date", "left_anti")
 
 
-def collision_duplicates(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def collision_duplicates(raw: DataFrame) -> DataFrame:
     """Collision ids on two or more lines: ``copies`` and distinct ``versions``.
 
-    Lines are compared on every column, a null equal to a null (grouping
-    semantics).  Ids are counted first, reading only the id column with
-    map-side combining; the repeated ids are broadcast when their number is
-    proven small (else joined by shuffle, where adaptive execution splits an
-    id holding a large share of lines).  Only the lines of repeated ids are
-    then grouped whole, and both counts come from those lines, so the full
-    feed is never shuffled by all its columns.
+    Lines are compared on every column, a null equal to a null.  One scan
+    keeps the id and a digest of the whole line, so no line is ever shuffled
+    whole, and equal lines are counted before the shuffle.
     """
-    repeated_ids = (
-        raw.groupBy("collision_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .select("collision_id")
-    )
-    (repeated,) = bounded_broadcasts([repeated_ids], settings.broadcast_max_rows)
-    lines = raw.join(repeated, "collision_id", "left_semi")
-    per_line = lines.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
-    return per_line.groupBy("collision_id").agg(
+    # As JSON a null field is left out, which tells it from an empty string.
+    line = F.sha2(F.to_json(F.struct(*raw.columns)), 256)
+    per_line = raw.groupBy("collision_id", line.alias("line")).agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_line.groupBy("collision_id").agg(
         F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("versions")
     )
+    return per_id.where(F.col("copies") >= 2)

@@ -98,15 +98,14 @@ def missing_holiday_years(replies: DataFrame, settings: Settings = DEFAULT) -> D
 def check_holiday_feed(replies: DataFrame, settings: Settings = DEFAULT) -> None:
     """Log skipped replies and years without records; fail when nothing counts.
 
-    Collects one short status row per request (never a body), so the driver
-    load is bounded by the number of service calls.
+    Collects counts per requested year and HTTP status, however many calls
+    there were.
     """
-    rows = reply_report(replies, settings).collect()
+    by_status = reply_report(replies, settings).groupBy("request_year", "status_code")
+    rows = by_status.agg(F.count_if(~F.col("usable")).alias("skipped"), F.sum("records").alias("records")).collect()
     for r in rows:
-        if not r["usable"]:
-            log.warning(
-                "holiday reply %s for %s skipped (status %s)", r["request_id"], r["request_year"], r["status_code"]
-            )
+        if r["skipped"]:
+            log.warning("%d holiday replies for %s skipped (status %s)", r["skipped"], r["request_year"], r["status_code"])
     have = {r["request_year"] for r in rows if r["records"] > 0}
     for y in settings.holiday_years:
         if y not in have:

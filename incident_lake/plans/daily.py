@@ -8,12 +8,11 @@ Only dates with at least one collision from ``min_year`` on are observed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incident_lake.functions import has_any_tag, is_weekend, weather_condition
 from incident_lake.functions.dates import iso_day_of_week
-from incident_lake.operators import bounded_broadcast
 from incident_lake.plans.analytics import daily_weather_flags
 from incident_lake.plans.gold import from_min_date
 from incident_lake.settings import DEFAULT, HIGH_IMPACT_TAGS, Settings
@@ -60,9 +59,7 @@ def daily_citywide_stats(
     ``holiday_names`` is empty on a day without holidays.
     """
     days = _day_totals(collisions, settings)
-    hol = bounded_broadcast(_day_holidays(holidays), settings.broadcast_max_rows)
-    wx = bounded_broadcast(_day_weather(weather), settings.broadcast_max_rows)
-    j = days.join(hol, "date", "left").join(wx, "date", "left")
+    j = days.join(_day_holidays(holidays), "date", "left").join(_day_weather(weather), "date", "left")
     flags = {c: F.coalesce(F.col(c), F.lit(False)) for c in ("has_rain", "has_snow", "is_foggy")}
     return j.select(
         "date",
@@ -85,7 +82,8 @@ def holiday_lift(collisions: DataFrame, holidays: DataFrame, settings: Settings
     ``expected_crashes`` averages, over the holiday's observed dates, the
     mean daily crashes of non-holiday dates falling on the same ISO weekday;
     ``lift`` is ``avg_crashes / expected_crashes``.  Everything is one row per
-    day or fewer, so the joins are between small day-level tables.
+    day or fewer, counted in one scan of the crashes: the weekday means come
+    from the same day-level table as the holidays' own.
     """
     days = _day_totals(collisions, settings).select("date", "crashes", iso_day_of_week(F.col("date")).alias("dow"))
     names = (
@@ -93,10 +91,12 @@ def holiday_lift(collisions: DataFrame, holidays: DataFrame, settings: Settings
         .select("date", "holiday_name")
         .distinct()
     )
-    holiday_dates = names.select("date").distinct()
-    regular = days.join(holiday_dates, "date", "left_anti")
-    baseline = regular.groupBy("dow").agg(F.avg("crashes").alias("expected"))
-    on_holidays = days.join(names, "date").join(baseline, "dow", "left")
+    by_date = names.groupBy("date").agg(F.collect_list("holiday_name").alias("names"))
+    regular = F.when(F.col("names").isNull(), F.col("crashes"))
+    weekday = days.join(by_date, "date", "left").withColumn(
+        "expected", F.avg(regular).over(Window.partitionBy("dow"))
+    )
+    on_holidays = weekday.select("crashes", "expected", F.explode("names").alias("holiday_name"))
     return on_holidays.groupBy("holiday_name").agg(
         F.count(F.lit(1)).alias("days"),
         F.avg("crashes").alias("avg_crashes"),

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_lake.functions import impact_flags
-from incident_lake.operators import bounded_broadcasts, left_join_on
 from incident_lake.schemas import GOLD_DAILY_STATS, SILVER_COLLISIONS, SILVER_HOLIDAYS, SILVER_WEATHER
 from incident_lake.settings import DEFAULT, GOLD_KEYS, NON_HOLIDAY, Settings
 from incident_lake.sinks import write_csv, write_sorted
@@ -42,16 +41,14 @@ def from_min_date(collisions: DataFrame, settings: Settings = DEFAULT) -> DataFr
     return collisions.where(F.col("date") >= F.lit(settings.min_date))
 
 
-def join_holidays(collisions: DataFrame, holidays: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def join_holidays(collisions: DataFrame, holidays: DataFrame) -> DataFrame:
     """Left join on date to every holiday of the day; unmatched rows get nulls."""
-    h = holidays.select("date", "holiday_name", "types")
-    return left_join_on(collisions, h, "date", settings.broadcast_max_rows)
+    return collisions.join(holidays.select("date", "holiday_name", "types"), "date", "left")
 
 
-def join_weather(collisions: DataFrame, weather: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def join_weather(collisions: DataFrame, weather: DataFrame) -> DataFrame:
     """Left join on date to every weather row of the day; unmatched rows get nulls."""
-    w = weather.select("date", *WEATHER_CONTEXT)
-    return left_join_on(collisions, w, "date", settings.broadcast_max_rows)
+    return collisions.join(weather.select("date", *WEATHER_CONTEXT), "date", "left")
 
 
 def enrich_collisions(
@@ -67,14 +64,9 @@ def enrich_collisions(
     flags = impact_flags(F.col("types"))
     # The flags depend only on the holiday row, so they are computed on the
     # small side before the join rather than once per collision.
-    h, w = bounded_broadcasts(
-        [
-            holidays.select("date", "holiday_name", "types", *[flags[f].alias(f) for f in _FLAGS]),
-            weather.select("date", *WEATHER_CONTEXT),
-        ],
-        settings.broadcast_max_rows,
-    )
-    joined = left_join_on(left_join_on(base, h, "date", None), w, "date", None)
+    h = holidays.select("date", "holiday_name", "types", *[flags[f].alias(f) for f in _FLAGS])
+    w = weather.select("date", *WEATHER_CONTEXT)
+    joined = base.join(h, "date", "left").join(w, "date", "left")
     return joined.select(
         *base.columns,
         F.coalesce(F.col("holiday_name"), F.lit(NON_HOLIDAY)).alias("holiday_name"),
@@ -125,8 +117,7 @@ def daily_stats(
         F.col("temp_max_c").alias("max_temp"),
         F.col("temp_min_c").alias("min_temp"),
     )
-    holiday_ctx, weather_ctx = bounded_broadcasts([holiday_ctx, weather_ctx], settings.broadcast_max_rows)
-    joined = left_join_on(left_join_on(partial, holiday_ctx, "date", None), weather_ctx, "date", None)
+    joined = partial.join(holiday_ctx, "date", "left").join(weather_ctx, "date", "left")
     keyed = joined.select(
         *CELL_PLACE,
         F.coalesce(F.col("holiday_name"), F.lit(NON_HOLIDAY)).alias("holiday_name"),

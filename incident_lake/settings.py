@@ -88,9 +88,6 @@ class Settings:
     min_year: int = 2020
     country_code: str = "US"
     holiday_years: tuple[int, ...] = (2020, 2021, 2022, 2023, 2024, 2025)
-    # A dimension is broadcast only when it has at most this many rows;
-    # above it the planner falls back to a shuffled join.
-    broadcast_max_rows: int = 2_000_000
 
     @property
     def min_date(self) -> date:

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A body counts only when it is framed as one array; from_json alone would
-# also accept a bare object or an array followed by other text.
-_ARRAY_FRAME = r"(?s)^\s*\[.*\]\s*$"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json_array(body: Column, element: T.StructType) -> Column:
@@ -18,7 +16,10 @@ def parse_json_array(body: Column, element: T.StructType) -> Column:
     so a bad reply contributes no rows instead of failing the job.  Escaped
     and raw non-ASCII text decode to the same string.
     """
-    return F.when(body.rlike(_ARRAY_FRAME), F.from_json(body, T.ArrayType(element)))
+    # The parser stops after the first value it can read. With brackets around it the whole
+    # text must be read, and has to hold exactly one array.
+    framed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.ArrayType(element)), STRICT)
+    return F.when(F.size(framed) == 1, framed[0])
 
 
 def read_json_array_files(spark: SparkSession, path: str, element: T.StructType) -> DataFrame:

@@ -7,6 +7,7 @@ that setting is absent, as in a local test session.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 import tempfile
@@ -57,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.removeprefix("file:"))
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="incident-lake-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -64,6 +67,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def lake_for(spark: SparkSession, tables_dir: str, job: str) -> LakePaths:
-    """A stable lake location per input folder and job, under the shared folder."""
-    tag = os.path.basename(os.path.normpath(tables_dir))
+    """A stable lake location per input folder and job, under the shared folder.
+
+    The folder's name comes with a hash of its whole path, as two data sets may share the name.
+    """
+    path = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = f"{os.path.basename(path)}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     return LakePaths(os.path.join(shared_dir(spark), "incident_lake", tag, job))

@@ -64,9 +64,18 @@ def test_report_reads_only_needed_columns(spark, small_dir):
     assert "contributing_factor_vehicle_1" not in scan and "off_street_name" not in scan
 
 
-def test_duplicate_audit_compares_whole_lines_only_for_repeated_ids(spark, small_dir):
+def test_day_and_id_audits_scan_the_crashes_once(spark, small_dir):
     logging.disable(logging.WARNING)
-    tree = _formatted(jobs.collision_duplicate_audit(spark, small_dir)).split("\n\n")[0]
-    # One join: the lines meet the broadcast repeated ids before the whole-line aggregate.
-    assert tree.count("BroadcastHashJoin LeftSemi") == 1 and tree.count("Join") == 1
-    assert tree.index("BroadcastHashJoin LeftSemi") > tree.rindex("HashAggregate", 0, tree.index("BroadcastHashJoin"))
+    for job in (jobs.collision_duplicate_audit, jobs.holiday_lift):
+        tree = _formatted(job(spark, small_dir)).split("\n\n")[0]
+        scans = [line for line in _formatted(job(spark, small_dir)).splitlines() if "crash_date" in line and "ReadSchema" in line]
+        assert len(scans) == 1 and tree.count("Exchange hashpartitioning") <= 8
+
+
+def test_building_gold_starts_no_job(spark, small_dir):
+    logging.disable(logging.WARNING)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("gold-plan", "gold plan")
+    jobs.gold_cells(spark, small_dir)
+    jobs.enrich_collisions(spark, small_dir)
+    assert not tracker.getJobIdsForGroup("gold-plan")

@@ -25,7 +25,7 @@ texts = st.one_of(
     st.none(),
     st.text(alphabet=ALPHABET, max_size=8),
     st.from_regex(DECIMAL, fullmatch=True),
-    st.sampled_from(["\u0661", "\u0660", " 7\u00a0", "1e10", "2147483648", "-2147483648", "NaN", "1d", "0x1p3"]),
+    st.sampled_from(["\u0661", "\u0660", " 7\u00a0", "1e10", "0.9999999999999999999", "-.99999999999999999999", "2147483648", "-2147483648", "NaN", "1d", "0x1p3"]),
 )
 
 
@@ -35,8 +35,10 @@ def casualty_rule(s):
     t = s.strip()
     if not DECIMAL.fullmatch(t):
         return 0
-    # The count keeps 18 decimals (rounded half up), then truncates toward zero.
-    v = int(Decimal(t).quantize(Decimal("1e-18"), rounding=ROUND_HALF_UP, context=WIDE))
+    v = Decimal(t)
+    if "e" in t.lower():  # written with an exponent, it is first read to 18 decimals
+        v = v.quantize(Decimal("1e-18"), rounding=ROUND_HALF_UP, context=WIDE)
+    v = int(v)
     return v if INT_MIN <= v <= INT_MAX else 0
 
 

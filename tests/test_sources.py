@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from incident_lake.schemas import HOLIDAY_RECORD
-from incident_lake.sources.json import read_json_array_files
+from incident_lake.sources.json import parse_json_array, read_json_array_files
 
 
 def _write(path, text):
@@ -24,3 +26,29 @@ def test_one_array_per_file(spark, tmp):
     rows = read_json_array_files(spark, root, HOLIDAY_RECORD).select("request_id", "date", "name", "types").collect()
     got = sorted(((r["request_id"], r["date"], r["name"], r["types"]) for r in rows), key=lambda t: t[2])
     assert got == [(1, "2024-01-01", "Fête", ["Public"]), (1, None, "No Date", None)]
+
+
+# Made-up replies that hold something else than one complete array.
+NOT_ONE_ARRAY = [
+    '[{"name":"a"}][{"name":"b"}]',
+    '[{"name":"a"}],[{"name":"b"}]',
+    '[{"name":"a"}] oops []',
+    "[{'name':'a'}]",
+    '[{"name":NaN}]',
+    '[{"name":"a"}',
+    '{"name":"a"}',
+    '[[{"name":"a"}]]',
+    "",
+    None,
+]
+
+
+def test_only_one_complete_array_counts(spark, tmp):
+    bodies = [*NOT_ONE_ARRAY, '[{"name":"a"},{"name":null}]', " [ ] "]
+    df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    parsed = dict(df.select("i", F.size(parse_json_array(F.col("body"), HOLIDAY_RECORD))).collect())
+    assert [parsed[i] for i in range(len(NOT_ONE_ARRAY), len(bodies))] == [2, 0]
+    assert all(parsed[i] is None for i in range(len(NOT_ONE_ARRAY))), parsed
+    for i, body in enumerate(bodies):
+        _write(os.path.join(tmp, f"i={i}", "a.json"), body or "")
+    assert {r.i for r in read_json_array_files(spark, tmp, HOLIDAY_RECORD).collect()} == {len(NOT_ONE_ARRAY)}
