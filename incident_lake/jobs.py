@@ -29,13 +29,13 @@ from incident_lake.functions import (
 from incident_lake.functions.dates import calendar_month, calendar_year
 from incident_lake.functions.numbers import casualty_count
 from incident_lake.operators.quality import non_empty_report, null_profile, require_non_empty, warn_on_nulls
-from incident_lake.plans import analytics, audits, bronze, collisions as coll, gold, reports, silver
+from incident_lake.plans import analytics, audits, bronze, collisions as coll, daily, deliveries, gold, places, quarantine, reports, silver
 from incident_lake.plans.pipeline import RawFeeds, run_full_refresh as refresh
 from incident_lake.schemas import HOLIDAY_RECORDS, SILVER_COLLISIONS, SILVER_HOLIDAYS, SILVER_WEATHER
 from incident_lake.settings import DEFAULT, LAKE_HEADER_MAP, METRICS, Settings
 from incident_lake.sinks import write_csv, write_json_lines, write_sorted
 from incident_lake.sources.parquet import read_partitioned
-from incident_lake.sources.tables import holiday_replies, raw_collisions, raw_weather
+from incident_lake.sources.tables import collision_deliveries, holiday_replies, raw_collisions, raw_weather
 from incident_lake.workspace import lake_for
 
 S: Settings = DEFAULT
@@ -526,18 +526,58 @@ def json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_citywide_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from incident_lake.plans import daily
-
     return daily.daily_citywide_stats(
         silver_collisions(spark, tables_dir), silver_holidays(spark, tables_dir), silver_weather(spark, tables_dir), S
     )
 
 
 def holiday_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from incident_lake.plans import daily
-
     return daily.holiday_lift(silver_collisions(spark, tables_dir), silver_holidays(spark, tables_dir), S)
 
 
 def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coll.hourly_profile(_recent_collisions(spark, tables_dir))
+
+
+# ------------------------------------------------- reports from stored gold
+
+
+def refresh_with_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh and store gold once, then run all six reports on what was stored."""
+    lake = lake_for(spark, tables_dir, "refresh_with_reports")
+    return reports.all_reports(refresh(spark, raw_feeds(spark, tables_dir), lake, S))
+
+
+# ------------------------------------------------------ places and arrivals
+
+
+def resolve_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.resolve_borough(raw_collisions(spark, tables_dir))
+
+
+def crash_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.crash_hotspots(raw_collisions(spark, tables_dir), S)
+
+
+def dangerous_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.dangerous_crossings(raw_collisions(spark, tables_dir), S)
+
+
+def reporting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.reporting_delay(collision_deliveries(spark, tables_dir))
+
+
+def corrected_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.corrected_resends(
+        collision_deliveries(spark, tables_dir), silver_holidays(spark, tables_dir), silver_weather(spark, tables_dir), S
+    )
+
+
+def quarantine_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the unreadable cells and silver without the undatable lines; return the stored cells."""
+    lake = lake_for(spark, tables_dir, "quarantine_collisions")
+    raw = raw_collisions(spark, tables_dir)
+    target = lake.scratch("unreadable_cells")
+    quarantine.unreadable_cells(raw).write.mode("overwrite").parquet(target)
+    silver.write_silver_collisions(silver.standardize_collisions(quarantine.datable_lines(raw), S), lake.silver_collisions)
+    return spark.read.parquet(target)

@@ -7,6 +7,8 @@ counts cells.  Casualties are the persons injured plus the persons killed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +120,27 @@ def weather_impact(gold: DataFrame) -> DataFrame:
     )
 
 
+REPORTS = {
+    "holiday_vs_regular": holiday_vs_regular,
+    "borough_severity": borough_severity,
+    "monthly_trend": monthly_trend,
+    "top_dangerous_holidays": top_dangerous_holidays,
+    "weekend_vs_weekday": weekend_vs_weekday,
+    "weather_impact": weather_impact,
+}
+
+
+def all_reports(gold: DataFrame) -> DataFrame:
+    """The six reports in one long table: report, label (its first column), measure and value."""
+    parts = []
+    for name, report in REPORTS.items():
+        df = report(gold)
+        label, *measures = df.columns
+        values = df.select(F.col(label).cast("string").alias("label"), *(F.col(m).cast("double").alias(m) for m in measures))
+        parts.append(values.unpivot("label", measures, "measure", "value").select(F.lit(name).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def count_rows(gold: DataFrame) -> DataFrame:
     return gold.agg(F.count(F.lit(1)).alias("total_rows"))
 

@@ -38,5 +38,10 @@ def raw_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, WEATHER_TABLE, RAW_WEATHER)
 
 
+def collision_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collision lines with their order of arrival."""
+    return read_table(spark, tables_dir, "crash_deliveries")
+
+
 def holiday_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, HOLIDAY_REPLIES_TABLE, HOLIDAY_RESPONSES)
