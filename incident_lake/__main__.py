@@ -1,7 +1,9 @@
-"""Command line: ``python -m incident_lake TABLES_DIR LAKE_ROOT``.
+"""Command line: refresh the raw, silver and gold outputs under LAKE_ROOT.
 
-Reads the three raw feed tables from TABLES_DIR and refreshes the raw,
-silver and gold outputs under LAKE_ROOT.  Exits 0 on success, 1 on any
+``python -m incident_lake TABLES_DIR LAKE_ROOT`` starts from the three raw feed
+tables in TABLES_DIR.  ``python -m incident_lake --collisions CSV --weather CSV
+--holidays JSON LAKE_ROOT`` starts from the source files: each is a file or a
+folder of files, the holidays one JSON array per file.  Exits 0 on success, 1 on any
 error and 130 when interrupted.
 """
 
@@ -14,18 +16,25 @@ import sys
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="incident_lake", description=__doc__)
-    parser.add_argument("tables_dir")
+    parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("lake_root")
+    files = [parser.add_argument(f"--{name}").dest for name in ("collisions", "weather", "holidays")]
     args = parser.parse_args(argv)
+    given = [getattr(args, name) for name in files if getattr(args, name)]
+    if len(given) != (0 if args.tables_dir else 3):
+        parser.error("give either TABLES_DIR or all of --collisions, --weather and --holidays")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     try:
         from pyspark.sql import SparkSession
 
-        from incident_lake.plans.pipeline import RawFeeds, run_full_refresh
+        from incident_lake.plans.pipeline import RawFeeds, run_from_landed_files, run_full_refresh
         from incident_lake.sources.tables import holiday_replies, raw_collisions, raw_weather
         from incident_lake.workspace import LakePaths
 
         spark = SparkSession.builder.appName("incident_lake").getOrCreate()
+        if given:
+            run_from_landed_files(spark, *given, LakePaths(args.lake_root))
+            return 0
         feeds = RawFeeds(
             raw_collisions(spark, args.tables_dir),
             holiday_replies(spark, args.tables_dir),
