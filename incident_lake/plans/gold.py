@@ -102,11 +102,21 @@ def daily_stats(
     partitioning of the first aggregate, so the whole plan shuffles once.
     A hot zip code or borough is absorbed by the map-side combine.
     """
-    metrics = settings.metric_list
-    base = from_min_date(collisions, settings)
-    partial = base.groupBy(*CELL_PLACE).agg(
-        F.count(F.lit(1)).alias("total_accidents"), *[F.sum(m).alias(m) for m in metrics]
+    return attach_context(sum_places(collisions, settings), holidays, weather, settings)
+
+
+def sum_places(collisions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Crashes and casualties per (date, borough, zip code, weekend), from ``min_year`` on."""
+    return from_min_date(collisions, settings).groupBy(*CELL_PLACE).agg(
+        F.count(F.lit(1)).alias("total_accidents"), *[F.sum(m).alias(m) for m in settings.metric_list]
     )
+
+
+def attach_context(
+    partial: DataFrame, holidays: DataFrame, weather: DataFrame, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Gold cells from the sums of :func:`sum_places` and the days' holidays and weather."""
+    metrics = settings.metric_list
     flags = impact_flags(F.col("types"))
     holiday_ctx = holidays.select("date", "holiday_name", *[flags[f].alias(f) for f in _FLAGS])
     weather_ctx = weather.select(

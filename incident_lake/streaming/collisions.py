@@ -1,35 +1,40 @@
 """Streaming ingest of collision report files.
 
 New files of raw collision lines land in a folder in any split and order.
-Two queries consume them, each restartable from its checkpoint:
+Three queries consume them, each restartable from its checkpoint:
 
 * ``start_silver_collisions_stream`` appends standardized lines to silver,
   split by year and month.  The file sink's commit log makes each line land
   exactly once however often the query is stopped and restarted.
-* ``start_daily_stats_stream`` keeps the gold cells current.  Lines are
-  enriched from static holiday and weather tables and aggregated in state;
-  with no watermark a line dated years before its neighbours still counts in
-  its own date's cell.  Each micro-batch writes the cells it changed into
-  its own ``batch_id`` folder, replacing only that folder, so a replayed
-  batch rewrites the same files.  :func:`read_streamed_gold` returns the
-  latest version of every cell.
-
-State holds one entry per gold cell, not per line; for large volumes use the
+* ``start_daily_stats_stream`` keeps gold current.  It counts crashes per date
+  and place in state; with no watermark a line dated years before its
+  neighbours still counts on its own date.  Holidays and weather are attached
+  when gold is read, so a day's weather may arrive after its crashes.
+* ``start_latest_lines_stream`` does so where lines are corrected: it keeps the
+  latest line of every collision id, and :func:`read_latest_gold` counts those.
+
+The last two write what a micro-batch changed into its own ``batch_id``
+folder, replacing only that folder, so a replayed batch rewrites the same
+files.  Reads take the latest version of each key.  :func:`compact_updates`
+stores these versions as a table, after which reads skip the older batches.
+
+State holds one entry per date and place, or per id; for large volumes use the
 RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from incident_lake.plans.gold import GOLD_ORDER, aggregate_cells, enrich_collisions
+from incident_lake.plans.gold import CELL_PLACE, attach_context, daily_stats, sum_places
 from incident_lake.plans.silver import standardize_collisions
-from incident_lake.schemas import GOLD_DAILY_STATS, RAW_COLLISIONS
-from incident_lake.settings import DEFAULT, GOLD_KEYS, Settings
-from incident_lake.sinks import write_sorted
+from incident_lake.schemas import RAW_COLLISIONS, RAW_WEATHER
+from incident_lake.settings import DEFAULT, Settings
 
 
 def _raw_stream(
@@ -71,7 +76,18 @@ def start_silver_collisions_stream(
     return _trigger(writer, available_now, interval).start(silver_dir)
 
 
-def _cell_writer(updates_dir: str):
+def start_weather_stream(
+    spark: SparkSession, landing_dir: str, weather_dir: str, checkpoint_dir: str, available_now: bool = True, interval: str = "1 hour"
+) -> StreamingQuery:
+    """Append raw station days from ``landing_dir`` to the table at ``weather_dir``, each once."""
+    rows = _raw_stream(spark, landing_dir, RAW_WEATHER, None)
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, interval).start(weather_dir)
+
+
+def _start_updates(changed: DataFrame, updates_dir: str, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Store the keys that each micro-batch changed under its ``batch_id``."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -81,14 +97,35 @@ def _cell_writer(updates_dir: str):
             .parquet(updates_dir)
         )
 
-    return write
+    writer = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
+
+
+def latest_versions(spark: SparkSession, updates_dir: str, keys: Sequence[str], compacted: str | None = None) -> DataFrame:
+    """The latest version of every key, with its ``batch_id``.
+
+    With the table that :func:`compact_updates` stored last, only later batches are read beside it.
+    """
+    versions = spark.read.parquet(updates_dir)
+    if compacted:
+        table = spark.read.parquet(compacted)
+        last = table.agg(F.max("batch_id")).first()[0]
+        versions = versions.where(F.col("batch_id") > (-1 if last is None else last)).unionByName(table)
+    values = [c for c in versions.columns if c not in keys]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*keys, "v.*")
+
+
+def compact_updates(
+    spark: SparkSession, updates_dir: str, keys: Sequence[str], target: str, compacted: str | None = None
+) -> None:
+    """Store the latest version of every key at ``target``, a new folder."""
+    latest_versions(spark, updates_dir, keys, compacted).write.parquet(target)
 
 
 def start_daily_stats_stream(
     spark: SparkSession,
     landing_dir: str,
-    holidays: DataFrame,
-    weather: DataFrame,
     updates_dir: str,
     checkpoint_dir: str,
     settings: Settings = DEFAULT,
@@ -97,34 +134,48 @@ def start_daily_stats_stream(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Maintain gold cells from streamed lines and static silver holidays and weather."""
+    """Maintain the crash and casualty sums per date and place from streamed lines."""
     lines = standardize_collisions(_raw_stream(spark, landing_dir, schema, max_files_per_trigger), settings)
-    cells = aggregate_cells(enrich_collisions(lines, holidays, weather, settings), settings)
-    writer = (
-        cells.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_cell_writer(updates_dir))
-    )
-    return _trigger(writer, available_now, interval).start()
+    return _start_updates(sum_places(lines, settings), updates_dir, checkpoint_dir, available_now, interval)
 
 
-def read_streamed_gold(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """The current gold cells: for every key, the values of its latest batch."""
-    schema = T.StructType([*GOLD_DAILY_STATS.fields, T.StructField("batch_id", T.LongType())])
-    versions = spark.read.schema(schema).parquet(updates_dir)
-    values = [f.name for f in GOLD_DAILY_STATS.fields if f.name not in GOLD_KEYS]
-    latest = versions.groupBy(*GOLD_KEYS).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*GOLD_KEYS, *[F.col("v")[c].alias(c) for c in values])
+def read_streamed_gold(
+    spark: SparkSession,
+    updates_dir: str,
+    holidays: DataFrame,
+    weather: DataFrame,
+    settings: Settings = DEFAULT,
+    compacted: str | None = None,
+) -> DataFrame:
+    """Current gold cells under the silver holidays and weather known by now."""
+    sums = latest_versions(spark, updates_dir, CELL_PLACE, compacted)
+    return attach_context(sums, holidays, weather, settings)
 
 
-def compact_streamed_gold(spark: SparkSession, updates_dir: str, target: str) -> DataFrame:
-    """Store the current gold cells as one table at ``target`` and return it read back.
+def start_latest_lines_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    updates_dir: str,
+    checkpoint_dir: str,
+    schema: T.StructType,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Maintain the latest line of every ``collision_id``, by ``arrival_id``."""
+    lines = _raw_stream(spark, landing_dir, schema, None)
+    line = F.struct(*(c for c in schema.fieldNames() if c != "collision_id"))
+    latest = lines.groupBy("collision_id").agg(F.max_by(line, "arrival_id").alias("line")).select("collision_id", "line.*")
+    return _start_updates(latest, updates_dir, checkpoint_dir, available_now, interval)
 
-    Readers of the compacted table no longer merge every batch's versions.
-    ``target`` must differ from ``updates_dir``: the plan reads the log while
-    the target is replaced.
-    """
-    if target.rstrip("/") == updates_dir.rstrip("/"):
-        raise ValueError("the compacted table must not replace the batch log it is built from")
-    write_sorted(read_streamed_gold(spark, updates_dir), target, GOLD_ORDER)
-    return spark.read.schema(GOLD_DAILY_STATS).parquet(target)
+
+def read_latest_gold(
+    spark: SparkSession,
+    updates_dir: str,
+    holidays: DataFrame,
+    weather: DataFrame,
+    settings: Settings = DEFAULT,
+    compacted: str | None = None,
+) -> DataFrame:
+    """Gold cells in which each collision counts by its latest line only."""
+    lines = latest_versions(spark, updates_dir, ["collision_id"], compacted)
+    return daily_stats(standardize_collisions(lines, settings), holidays, weather, settings)
