@@ -1,4 +1,4 @@
-"""The original project's examples, restated for the Spark engine."""
+"""The pipeline's steps on a made-up harbour weekend: a ferry holiday, a storm and a handful of crashes."""
 
 from __future__ import annotations
 
@@ -7,180 +7,98 @@ import json
 import os
 
 import pytest
-from pyspark.sql import types as T
 
 from frames import collisions, holidays, weather
 from incident_lake.plans import bronze, gold, silver
 from incident_lake.plans.pipeline import RawFeeds, run_full_refresh
-from incident_lake.schemas import HOLIDAY_RESPONSES, RAW_WEATHER, SILVER_COLLISIONS
-from incident_lake.settings import EXPORT_HEADER_MAP, Settings
-from incident_lake.sources.csv import read_csv_typed
+from incident_lake.schemas import HOLIDAY_RESPONSES, RAW_COLLISIONS, RAW_WEATHER, SILVER_COLLISIONS
+from incident_lake.settings import METRICS, Settings
 from incident_lake.sources.inputs import resolve_table
 from incident_lake.workspace import LakePaths
 
-D = dt.date
+SATURDAY, SUNDAY = dt.date(2022, 9, 17), dt.date(2022, 9, 18)
+FERRY_DAY = {"date": "2022-09-17", "name": "Ferry Day", "types": ["Public", "Observance"]}
 
 
-def replies(spark, rows):
-    """rows: (request_id, year, status, body)."""
-    ts = dt.datetime(2026, 1, 1)
-    return spark.createDataFrame([(i, "US", y, s, ts, b) for i, y, s, b in rows], HOLIDAY_RESPONSES)
+def replies(spark, *answers):
+    """Answers are (year, status, body)."""
+    now = dt.datetime(2023, 5, 6, 7)
+    return spark.createDataFrame([(k, "US", y, s, now, b) for k, (y, s, b) in enumerate(answers)], HOLIDAY_RESPONSES)
 
 
-def test_csv_typed_read(spark, tmp):
-    path = os.path.join(tmp, "in.csv")
-    with open(path, "w") as f:
-        f.write("col1,col2\n1,A\n2,B\n")
-    df = read_csv_typed(spark, path, T.StructType([T.StructField("col1", T.LongType()), T.StructField("col2", T.StringType())]))
-    assert df.schema["col1"].dataType == T.LongType()
-    assert sorted(tuple(r) for r in df.collect()) == [(1, "A"), (2, "B")]
+def raw_rows(spark, schema, rows):
+    blank = dict.fromkeys(schema.fieldNames())
+    return spark.createDataFrame([blank | r for r in rows], schema)
 
 
-def test_two_yearly_parts_are_combined(spark):
-    r = replies(
-        spark,
-        [
-            (1, 2023, 200, json.dumps([{"date": "2023-01-01", "name": "New Year"}])),
-            (2, 2024, 200, json.dumps([{"date": "2024-01-01", "name": "New Year"}])),
-        ],
-    )
-    rows = bronze.land_holiday_feed(r, Settings(holiday_years=(2023, 2024))).collect()
-    assert sorted((x["date"], x["name"]) for x in rows) == [("2023-01-01", "New Year"), ("2024-01-01", "New Year")]
-
-
-def test_every_part_failing_raises(spark):
-    r = replies(spark, [(1, 2023, 503, "<html>down</html>"), (2, 2024, 404, None)])
-    with pytest.raises(RuntimeError):
-        bronze.land_holiday_feed(r, Settings(holiday_years=(2023, 2024)))
-
-
-def test_collision_cleaning_with_reduced_map(spark):
-    mapping = {k: EXPORT_HEADER_MAP[k] for k in ("CRASH DATE", "CRASH TIME", "BOROUGH", "ZIP CODE",
-                                                  "NUMBER OF PERSONS INJURED", "NUMBER OF PERSONS KILLED",
-                                                  "CONTRIBUTING FACTOR VEHICLE 1")}
-    settings = Settings(rename_map=mapping, metrics=("number_of_persons_injured", "number_of_persons_killed"))
-    schema = "`CRASH DATE` string, `CRASH TIME` int, BOROUGH string, `ZIP CODE` int, " \
-             "`NUMBER OF PERSONS INJURED` string, `NUMBER OF PERSONS KILLED` int, `CONTRIBUTING FACTOR VEHICLE 1` string"
-    raw = spark.createDataFrame(
-        [
-            ("12/31/2023", 0, "MANHATTAN", 0, "1", 0, "Alcohol"),
-            ("01/01/2024", 0, None, 0, None, 0, "Speeding"),
-            ("01/01/2019", 0, "QUEENS", 0, "0", 0, "N/A"),
-            (None, 0, "BRONX", 0, "0", 0, "N/A"),
-        ],
-        schema,
-    )
-    rows = {r["crash_date"]: r for r in silver.standardize_collisions(raw, settings).collect()}
-    assert set(rows) == {"12/31/2023", "01/01/2024", "01/01/2019"}
-    first = rows["12/31/2023"]
-    assert first["date"] == D(2023, 12, 31) and first["year"] == 2023 and first["is_weekend"] is True
-    second = rows["01/01/2024"]
-    assert second["borough"] == "UNKNOWN" and second["number_of_persons_injured"] == 0
-    assert second["is_weekend"] is False
-
-
-def test_holiday_repeats_collapse(spark):
-    recs = spark.createDataFrame(
-        [
-            ("2024-01-01", "New Year", ["National"]),
-            ("2024-01-01", "New Year", ["National"]),
-            ("2024-12-25", "Christmas", ["National", "Christian"]),
-        ],
-        "date string, name string, types array<string>",
-    )
-    out = silver.standardize_holidays(recs).collect()
-    assert sorted((r["date"], r["holiday_name"]) for r in out) == [
-        (D(2024, 1, 1), "New Year"),
-        (D(2024, 12, 25), "Christmas"),
+def test_a_failed_year_leaves_the_others(spark):
+    feed = replies(spark, (2021, 500, "try later"), (2022, 200, json.dumps([FERRY_DAY])), (2022, 200, json.dumps([FERRY_DAY])))
+    found = bronze.land_holiday_feed(feed).collect()
+    assert [(r.request_year, r.name, r.types) for r in found] == [(2022, "Ferry Day", ["Public", "Observance"])] * 2
+    assert silver.standardize_holidays(bronze.land_holiday_feed(feed)).count() == 1
+
+
+def test_no_usable_reply_stops_the_run(spark):
+    with pytest.raises(bronze.NoHolidayRecordsError):
+        bronze.land_holiday_feed(replies(spark, (2021, 500, "try later"), (2022, 200, "[")))
+
+
+def test_crash_lines_are_typed_and_undated_ones_dropped(spark):
+    lines = [
+        {"crash_date": "9/17/2022", "borough": "STATEN ISLAND", "number_of_cyclist_injured": "3.0"},
+        {"crash_date": "09/19/2022", "number_of_cyclist_injured": "unclear"},
+        {"borough": "BRONX"},
+    ]
+    found = silver.standardize_collisions(raw_rows(spark, RAW_COLLISIONS, lines)).orderBy("date").collect()
+    assert [(r.date, r.borough, r.is_weekend, r.number_of_cyclist_injured) for r in found] == [
+        (SATURDAY, "STATEN ISLAND", True, 3),
+        (dt.date(2022, 9, 19), "UNKNOWN", False, 0),
     ]
 
 
-def _weather_raw(spark, rows):
-    cols = ["DATE", "TMAX", "TMIN", "PRCP", "SNOW", "WT01", "WT02"]
-    full = [{c: None for c in RAW_WEATHER.fieldNames()} | dict(zip(cols, r)) for r in rows]
-    return spark.createDataFrame(full, RAW_WEATHER)
+def test_station_days_are_metric_and_flagged(spark):
+    days = [
+        {"DATE": "2022-09-17", "TMAX": "  187", "TMIN": "96", "PRCP": "432", "SNOW": "0", "WT02": "1"},
+        {"DATE": "2018-02-03", "TMAX": "11"},
+    ]
+    (day,) = silver.standardize_weather(raw_rows(spark, RAW_WEATHER, days)).collect()
+    assert (day.date, day.temp_max_c, day.temp_min_c, day.precipitation_mm) == (SATURDAY, 18.7, 9.6, 43.2)
+    assert (day.has_rain, day.has_snow, day.is_foggy) == (True, False, True)
 
 
-def test_weather_units_and_flags(spark):
-    raw = _weather_raw(
-        spark,
-        [
-            ("2019-12-31", "100", "0", "0", "0", "0", "0"),
-            ("2024-01-01", "250", "150", "50", "0", "1", "0"),
-            ("2024-01-02", "-50", "-100", "0", "10", "0", "1"),
-        ],
-    )
-    rows = {r["date"]: r for r in silver.standardize_weather(raw).collect()}
-    assert set(rows) == {D(2024, 1, 1), D(2024, 1, 2)}
-    a, b = rows[D(2024, 1, 1)], rows[D(2024, 1, 2)]
-    assert (a["temp_max_c"], a["temp_min_c"], a["precipitation_mm"]) == (25.0, 15.0, 5.0)
-    assert (a["is_foggy"], a["has_rain"], a["has_snow"]) == (True, True, False)
-    assert (b["temp_max_c"], b["temp_min_c"], b["snow_mm"]) == (-5.0, -10.0, 10.0)
-    assert (b["is_foggy"], b["has_rain"], b["has_snow"]) == (True, False, True)
+def weekend(spark):
+    crashes = [(SATURDAY, "QUEENS", "11693", True, 4), (SATURDAY, "QUEENS", "11693", True, 0), (SUNDAY, "QUEENS", None, True, 1)]
+    storm = (SATURDAY, 18.7, 9.6, True, False, True)
+    return collisions(spark, crashes), holidays(spark, [(SATURDAY, "Ferry Day", ["Observance"])]), weather(spark, [storm])
+
+
+def test_crashes_meet_their_day(spark):
+    cells = {r.date: r for r in gold.daily_stats(*weekend(spark)).collect()}
+    stormy, calm = cells[SATURDAY], cells[SUNDAY]
+    assert (stormy.holiday_name, stormy.low_impact_holiday, stormy.has_rain, stormy.max_temp) == ("Ferry Day", True, True, 18.7)
+    assert (stormy.total_accidents, stormy.number_of_persons_injured) == (2, 4)
+    assert (calm.holiday_name, calm.has_rain, calm.max_temp, calm.total_accidents) == ("Non-Holiday", False, None, 1)
+    same = gold.aggregate_cells(gold.enrich_collisions(*weekend(spark))).collect()
+    assert sorted(map(repr, same)) == sorted(map(repr, cells.values()))
 
 
-def test_bad_input_type_raises(spark, tmp):
+def test_other_inputs_than_frames_and_folders_are_refused(spark, tmp):
     with pytest.raises(TypeError):
-        resolve_table(spark, 42, SILVER_COLLISIONS)
+        resolve_table(spark, ["rows"], SILVER_COLLISIONS)
     with pytest.raises(TypeError):
-        gold.build_gold(spark, 42, 42, 42, tmp)
-    assert not os.listdir(tmp)
-
-
-def _gold_inputs(spark):
-    c = collisions(
-        spark,
-        [
-            (D(2024, 1, 1), "MANHATTAN", "10001", False, 1),
-            (D(2024, 1, 1), "MANHATTAN", "10001", False, 2),
-            (D(2019, 12, 31), "QUEENS", "11101", False, 0),
-        ],
-    )
-    h = holidays(spark, [(D(2024, 1, 1), "New Year", ["National", "Public"])])
-    w = weather(spark, [(D(2024, 1, 1), 10.5, 5.0, True, False, False)])
-    return c, h, w
-
-
-def test_enrichment_joins_and_cutoff(spark):
-    c, h, w = _gold_inputs(spark)
-    rows = gold.enrich_collisions(c, h, w).collect()
-    assert len(rows) == 2
-    r = rows[0]
-    assert r["holiday_name"] == "New Year" and r["high_impact_holiday"] and r["max_temp"] == 10.5 and r["has_rain"]
-
-
-def test_empty_dimensions_keep_rows(spark):
-    only_date = spark.createDataFrame([(D(2024, 6, 1),)], "date date")
-    h = holidays(spark, [])
-    w = weather(spark, [])
-    rows = gold.enrich_collisions(only_date, h, w).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert r["has_rain"] is False and r["high_impact_holiday"] is False and r["max_temp"] is None
-
-
-def test_aggregation_sums_cells(spark):
-    c, h, w = _gold_inputs(spark)
-    rows = gold.daily_stats(c, h, w).collect()
-    assert len(rows) == 1
-    assert rows[0]["total_accidents"] == 2 and rows[0]["number_of_persons_injured"] == 3
-    enriched = gold.aggregate_cells(gold.enrich_collisions(c, h, w)).collect()
-    assert [tuple(r) for r in enriched] == [tuple(r) for r in rows]
-
-
-def test_end_to_end_single_record(spark, tmp):
-    raw_c = spark.createDataFrame(
-        [("01/01/2024", "14:30", "MANHATTAN", "10001", "1", "0", "0", "0", "0", "0", "1", "0", "Unspecified")],
-        ", ".join(f"{c} string" for c in Settings().rename_map),
+        gold.build_gold(spark, None, None, None, tmp)
+    assert os.listdir(tmp) == []
+
+
+def test_whole_refresh_of_one_crash(spark, tmp):
+    crash = {"crash_date": "9/17/2022", "borough": "QUEENS", "zip_code": "11693"} | dict.fromkeys(METRICS, "0")
+    feeds = RawFeeds(
+        raw_rows(spark, RAW_COLLISIONS, [crash | {"number_of_pedestrians_killed": "1"}]),
+        replies(spark, (2022, 200, json.dumps([FERRY_DAY]))),
+        raw_rows(spark, RAW_WEATHER, [{"DATE": "2022-09-17", "TMAX": "187", "TMIN": "96"}]),
     )
-    raw_w = _weather_raw(spark, [("2024-01-01", "100", "50", "0", "0", "0", "0")])
-    r = replies(spark, [(1, 2024, 200, json.dumps([{"date": "2024-01-01", "name": "New Year", "types": ["Public"]}]))])
     lake = LakePaths(tmp)
-    out = run_full_refresh(spark, RawFeeds(raw_c, r, raw_w), lake).collect()
-    assert len(out) == 1
-    g = out[0]
-    assert g["total_accidents"] == 1 and g["max_temp"] == 10.0 and g["min_temp"] == 5.0
-    assert g["holiday_name"] == "New Year" and g["high_impact_holiday"] and not g["partial_impact_holiday"]
-    assert not g["is_weekend"] and not g["has_rain"]
-    assert os.path.isdir(lake.gold.parquet) and os.path.isdir(lake.gold.csv)
-    assert gold.read_gold_csv(spark, lake.gold).count() == 1
+    (cell,) = run_full_refresh(spark, feeds, lake, Settings(holiday_years=(2022,))).collect()
+    assert (cell.date, cell.holiday_name, cell.high_impact_holiday, cell.partial_impact_holiday) == (SATURDAY, "Ferry Day", True, False)
+    assert (cell.number_of_pedestrians_killed, cell.max_temp, cell.has_rain) == (1, 18.7, False)
+    assert gold.read_gold_csv(spark, lake.gold).collect() == [cell]
