@@ -29,7 +29,8 @@ from incident_lake.functions import (
 from incident_lake.functions.dates import calendar_month, calendar_year
 from incident_lake.functions.numbers import casualty_count
 from incident_lake.operators.quality import non_empty_report, null_profile, require_non_empty, warn_on_nulls
-from incident_lake.plans import analytics, audits, bronze, collisions as coll, daily, deliveries, gold, places, quarantine, reports, silver
+from incident_lake.plans import analytics, audits, bronze, daily, deliveries, gold, places, quarantine, reports, silver
+from incident_lake.plans import collisions as coll
 from incident_lake.plans.pipeline import RawFeeds, run_full_refresh as refresh
 from incident_lake.schemas import HOLIDAY_RECORDS, SILVER_COLLISIONS, SILVER_HOLIDAYS, SILVER_WEATHER
 from incident_lake.settings import DEFAULT, LAKE_HEADER_MAP, METRICS, Settings

@@ -38,11 +38,6 @@ def select_by_map(raw: DataFrame, rename_map: dict[str, str]) -> DataFrame:
     return raw.select([F.col(f"`{s}`").alias(d) for s, d in rename_map.items()])
 
 
-def casualty_columns(df: DataFrame, metrics: list[str]) -> DataFrame:
-    """Apply the casualty rule to each metric column once, in place."""
-    return df.withColumns({m: casualty_count(F.col(m)) for m in dict.fromkeys(metrics)})
-
-
 def standardize_collisions(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Raw collision lines to silver collisions.
 

@@ -83,7 +83,6 @@ HOLIDAY_RECORD = T.StructType(
         T.StructField("types", T.ArrayType(_S)),
     ]
 )
-HOLIDAY_REPLY = T.ArrayType(HOLIDAY_RECORD)
 
 # Landed holiday records, one row per reply element, in snake case.
 HOLIDAY_RECORDS = T.StructType(
@@ -155,7 +154,3 @@ GOLD_DAILY_STATS = T.StructType(
     + [T.StructField("total_accidents", T.LongType())]
     + [T.StructField(m, T.LongType()) for m in METRICS]
 )
-
-
-def column_names(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields]
