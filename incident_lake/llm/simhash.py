@@ -66,18 +66,25 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int) -> DataFra
 
     Both tables have columns high and low; the result has query_high, query_low, high, low and n_bits, once for
     each pair of distinct fingerprints. The bits are cut into radius + 1 blocks, of which close fingerprints share
-    at least one: table i holds the fingerprints with block i moved to the front, and is looked up by that block.
+    at least one: table i holds the fingerprints with block i in front, and is looked up by that block. A pair
+    comes from the first table that has it.
     """
     blocks = min(radius + 1, 128)
+    cuts = [128 * i // blocks for i in range(blocks + 1)]
+    whole = [(1 << cuts[i + 1]) - (1 << cuts[i]) for i in range(blocks)]
+    halves = [[half - (1 << 64) if half >> 63 else half for half in (mask >> 64, mask & (1 << 64) - 1)] for mask in whole]
+
+    def block(i: int, high: Column, low: Column) -> Column:
+        return F.struct(*(x.bitwiseAND(F.lit(mask)) for x, mask in zip((high, low), halves[i])))
 
     def tables(frame: DataFrame) -> DataFrame:
-        bits = F.concat(*(F.lpad(F.bin(half), 64, "0") for half in ("high", "low")))
-        cuts = [128 * i // blocks for i in range(blocks + 1)]
-        front = F.array(*(F.substring("bits", cuts[i] + 1, cuts[i + 1] - cuts[i]) for i in range(blocks)))
-        distinct = frame.select("high", "low").distinct().withColumn("bits", bits)
-        return distinct.select("high", "low", F.posexplode(front).alias("table", "front"))
-
-    asked = tables(queries).withColumnsRenamed({"high": "query_high", "low": "query_low"})
-    apart = differing_bits(F.col("query_high"), F.col("query_low"), F.col("high"), F.col("low")).alias("n_bits")
-    found = asked.join(tables(prints), ["table", "front"]).select("query_high", "query_low", "high", "low", apart)
-    return found.where(F.col("n_bits") <= radius).distinct()
+        fronts = F.array(*(F.xxhash64(block(i, F.col("high"), F.col("low"))) for i in range(blocks)))
+        return frame.select("high", "low").distinct().select("high", "low", F.posexplode(fronts).alias("table", "front"))
+
+    asked = tables(queries).toDF("query_high", "query_low", "query_table", "query_front")
+    n_bits = differing_bits(F.col("query_high"), F.col("query_low"), F.col("high"), F.col("low"))
+    found = (F.col("query_table") == F.col("table")) & (F.col("query_front") == F.col("front")) & (n_bits <= radius)
+    for i in range(blocks - 1):
+        met = block(i, F.col("query_high"), F.col("query_low")) == block(i, F.col("high"), F.col("low"))
+        found &= (F.col("table") <= i) | ~met
+    return asked.join(tables(prints), found).select("query_high", "query_low", "high", "low", n_bits.alias("n_bits"))
