@@ -50,22 +50,25 @@ class Lattice:
     """All spellings of a word in weighted pieces."""
 
     def __init__(self, weights: dict[str, float]) -> None:
-        self.weights = weights
-        self.longest = max(map(len, weights))
+        #: Weights of all pieces, and None for what only begins one.
+        self.begun: dict[str, float | None] = {piece[:n]: None for piece in weights for n in range(1, len(piece))}
+        self.begun.update(weights)
         self.byte = min(weights.values()) - log(256)
         self.go_on, self.stop = log(1 - LAST_PIECE), log(LAST_PIECE)
 
     def edges(self, word: str) -> list[list[tuple[int, str, float]]]:
         """For each end the pieces that stop there: (start, piece, weight). An unknown character goes by bytes."""
-        known, size = self.weights.get, len(word)
+        begun, size, go_on = self.begun, len(word), self.go_on
         found: list[list[tuple[int, str, float]]] = [[] for _ in range(size + 1)]
         for start in range(size):
-            for end in range(start + 1, min(size, start + self.longest) + 1):
-                weight = known(word[start:end])
-                if weight is not None:
-                    found[end].append((start, word[start:end], weight + self.go_on))
-            if not found[start + 1] or found[start + 1][-1][0] != start:
-                found[start + 1].append((start, "", self.byte * len(word[start].encode()) + self.go_on))
+            for end in range(start + 1, size + 1):
+                piece = word[start:end]
+                if piece not in begun:
+                    break
+                if (weight := begun[piece]) is not None:
+                    found[end].append((start, piece, weight + go_on))
+            if word[start] not in self.begun or self.begun[word[start]] is None:
+                found[start + 1].append((start, "", self.byte * len(word[start].encode()) + go_on))
         return found
 
     def forward(self, edges: list[list[tuple[int, str, float]]]) -> list[float]:
