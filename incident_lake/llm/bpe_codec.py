@@ -23,7 +23,7 @@ from pyspark.sql.functions import arrow_udf
 
 from incident_lake.llm.pretokens import split_pretokens, text_parts, tokenizer_file
 
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 800_000
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 BIT = [1 << i for i in range(256)]
 
