@@ -245,18 +245,30 @@ def find_toxic(text: Column, model: ToxicityModel) -> Column:
     return tag(text)
 
 
-def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Fit a model to about `sample_documents` documents of each class; other labels than 0 and 1 are left out.
-
-    Clean documents are weighted back to their number, so that scores are probabilities in the whole table.
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    toxic: str = "toxic",
+    sample_documents: int = SAMPLE_DOCUMENTS,
+) -> ToxicityModel:
+    """Fit a model to `sample_documents` documents of each class at most; other labels than 0 and 1 are left out.
+
+    The sample is drawn from the labels, by the order of a hash, and only its documents are fetched. Clean documents
+    are weighted back to their number, so that scores are probabilities in the whole table.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    counts = dict(rows.groupBy("toxic").count().collect())
-    shares = {k: min(1.0, sample_documents / n) for k, n in counts.items()}
-    sample = [(WORD.findall(r.text), r.toxic) for r in rows.sampleBy("toxic", shares, seed=0).toLocalIterator()]
-    model = fit_field(sample[::2])
-    fit_scores(model, sample[1::2])
-    if len(shares) == 2:
+    marks = labels.select(F.col(doc_id).alias("labelled"), F.col(toxic).cast("int").alias("label")).dropna()
+    classes = [marks.where(F.col("label") == k) for k in (0, 1)]
+    drawn = [x.orderBy(F.xxhash64("labelled"), "labelled").limit(sample_documents) for x in classes]
+    texts = docs.select(F.col(doc_id).alias("labelled"), F.col(text).alias("text")).where("text is not null")
+    sample = texts.join(F.broadcast(drawn[0].unionAll(drawn[1])), "labelled").select("text", "label")
+    words = [(WORD.findall(r.text), r.label) for r in sample.toLocalIterator()]
+    model = fit_field(words[::2])
+    fit_scores(model, words[1::2])
+    counts = dict(marks.groupBy("label").count().collect())
+    if counts.get(0) and counts.get(1):
+        shares = [min(1.0, sample_documents / counts[k]) for k in (0, 1)]
         model.scale[0] += np.log(shares[0] / shares[1])
     return model
 
@@ -265,8 +277,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     docs, labels = (spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")) for name in ("documents", "labels"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
-    found = docs.select("doc_id", held_out.alias("held_out"), find_toxic(F.col("text"), train(labelled)).alias("found"))
+    model = train(docs, labels.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), find_toxic(F.col("text"), model).alias("found"))
     return found.select(
         "doc_id",
         "held_out",
