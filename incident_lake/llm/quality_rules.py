@@ -48,7 +48,10 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     has twice or more, its first place included.
     """
     lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    docs = docs.withColumns({"_words": F.transform(split_words(F.col("_text")), lambda x: F.xxhash64(x)), "_lines": lines})
+    # Words come out of a generator, as Spark moves filters on the measures past a plain column and would
+    # then split the text anew for each word.
+    words = F.explode(F.array(F.transform(split_words(F.col("_text")), lambda x: F.xxhash64(x))))
+    docs = docs.withColumn("_words", words).withColumn("_lines", lines)
     n = F.size("_words")
 
     def mix(a: Column, b: Column) -> Column:
@@ -115,6 +118,17 @@ def depleted_texts(docs: DataFrame, lines: DataFrame, text: str = "text", host:
     return once.groupBy("host", "copy").agg(F.collect_set("line").alias("lines"), F.sum("n").alias("n_lost"))
 
 
+def base_failed() -> Column:
+    """Whether a text fails the rules on itself."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
+def kept(min_kept_share: float) -> Column:
+    """Whether a document is kept: one expression over both sides of a join, so a filter on it stays above it."""
+    left = F.col("word_chars") - F.coalesce("n_lost", F.lit(0))
+    return F.when(base_failed(), F.lit(False)).otherwise(left >= min_kept_share * F.col("word_chars"))
+
+
 def judge_documents(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -139,11 +153,9 @@ def judge_documents(
         )
     )
     same = F.col("_copy").eqNullSafe(F.col("copy")) & F.col("_host").eqNullSafe(F.col("host"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
         measured.join(depleted, same, "left")
-        .withColumns({"n_lost": F.coalesce("n_lost", F.lit(0)), "base_failed": failed})
-        .withColumn("kept", ~failed & (F.col("word_chars") - F.col("n_lost") >= min_kept_share * F.col("word_chars")))
+        .withColumns({"base_failed": base_failed(), "kept": kept(min_kept_share), "n_lost": F.coalesce("n_lost", F.lit(0))})
         .drop("_host", "_copy", "host", "copy")
     )
 
@@ -163,11 +175,8 @@ def clean_documents(
     depleted = depleted_texts(docs, boilerplate_lines(docs, text, host, max_texts), text, host)
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.coalesce(text, F.lit("")).alias("_text"))
     rows = rows.withColumn("_whole", F.col("_text"))
-    rows = measure_texts(rows).where(F.col("n_words") >= MIN_WORDS)
-    rows = rows.where(100 * F.col("n_repeat_words") <= MAX_REPEAT_PERCENT * F.col("n_words"))
     same = F.md5("_whole").eqNullSafe(F.col("copy")) & F.col("_row")[host].eqNullSafe(F.col("host"))
-    rows = rows.join(depleted, same, "left")
-    rows = rows.where(F.col("word_chars") - F.coalesce("n_lost", F.lit(0)) >= min_kept_share * F.col("word_chars"))
+    rows = measure_texts(rows).join(depleted, same, "left").where(kept(min_kept_share))
     lines = F.arrays_zip(F.split("_whole", "\n").alias("l"), normal_lines(F.col("_whole")).alias("normal"))
     left = F.filter(lines, lambda x: ~F.array_contains("lines", F.xxhash64(x["normal"])))["l"]
     rows = rows.withColumn("_clean", F.when(F.col("lines").isNotNull(), F.array_join(left, "\n")).otherwise(F.col("_whole")))

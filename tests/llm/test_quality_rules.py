@@ -67,3 +67,10 @@ def test_repeated_ids_null_hosts_extra_columns_and_empty_tables(documents):
     assert kept.columns == docs.columns and [r.n_words for r in kept.collect()] == ["own", "own"]
     assert quality_rules.judge_documents(docs.limit(0)).count() == 0
     assert quality_rules.clean_documents(docs.limit(0)).count() == 0
+
+
+def test_filters_on_measures_keep_long_texts_linear(documents):
+    """Splitting a text again for each of its words would take minutes here."""
+    docs = documents(["a b c " * 60_000])
+    found = quality_rules.judge_documents(docs).where("n_repeat_words > 5 and n_words > 5")
+    assert found.count() == 1 and quality_rules.clean_documents(docs).count() == 0
