@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from incident_lake.llm.memory import held
 from incident_lake.llm.pretokens import text_pieces
 
 UNKNOWN = "und"
@@ -210,23 +211,12 @@ class WordLabels:
             totals[row] += self.sums[at].sum(0, dtype=float)
 
 
-_labels: dict[str, WordLabels] = {}
-
-
-def word_labels(network: LanguageNetwork) -> WordLabels:
-    """This worker's labels by `network`; those of an earlier network are dropped."""
-    if network.key not in _labels:
-        _labels.clear()
-        _labels[network.key] = WordLabels(network)
-    return _labels[network.key]
-
-
 def identify(text: Column, network: LanguageNetwork) -> Column:
     """struct<lang, score> of whole texts: `und` with score 0 for a null text or one without a letter."""
 
     @arrow_udf("lang string, score double")
     def pool(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        labels = word_labels(network)
+        labels = held(network.key, lambda: WordLabels(network))
         for batch in batches:
             found = labels.pool(batch.to_pylist())
             lang, score = zip(*found) if found else ((), ())

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,13 +22,14 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
+from incident_lake.llm.memory import held
 from incident_lake.llm.pretokens import text_pieces, tokenizer_file
 
 CAPACITY = 2048
 DOCUMENT_END = 0
 GROUP_DOCUMENTS = 100_000
 SMALLEST_SHARE = 0.1
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 450_000
 GROUP_CHARS = 1 << 21
 CALL_WORDS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -83,11 +83,6 @@ class WordIds:
             coded[row].append(b"".join(map(self.known.__getitem__, words)))
 
 
-@lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
-
-
 def token_pieces(text: Column, path: str, capacity: int = CAPACITY) -> Column:
     """A text's tokens and a closing id 0, cut every `capacity` ids: array of (start, length, ids_crc32).
 
@@ -96,9 +91,10 @@ def token_pieces(text: Column, path: str, capacity: int = CAPACITY) -> Column:
 
     @arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = held(("word ids", path), lambda: WordIds(path))
         for batch in batches:
             found, ends = [], [0]
-            for ids in word_ids(path).encode(batch.to_pylist()):
+            for ids in words.encode(batch.to_pylist()):
                 ids = np.append(ids, np.uint32(DOCUMENT_END)).astype("<u4")
                 parts = [(i, ids[i : i + capacity]) for i in range(0, len(ids), capacity)]
                 found += [(start, len(part), zlib.crc32(part.tobytes())) for start, part in parts]
