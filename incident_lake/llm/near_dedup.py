@@ -13,6 +13,7 @@ of copies therefore cost no pairs, and what is already linked isn't compared aga
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -198,29 +199,33 @@ def components(links: DataFrame) -> DataFrame:
 def group_documents(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """One row per document: doc_id, fingerprint, component_id, `root` (the lowest fingerprint that it hangs
-    together with) and `row`, its place in the scan of `docs`.
+    """One row per document: doc_id, fingerprint and component_id.
 
     Documents hang together when a chain of fingerprints, each within `max_bits` bits of the next, leads from
     one to the other; component_id is the smallest id among them. Texts without a word share fingerprint 0.
     """
     shared_dir(docs.sparkSession)
-    prints = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), words).alias("fingerprint")
-    ).checkpoint()
+    prints = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), words).alias("fingerprint")).checkpoint()
     owners = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(close_links(owners.select("fingerprint"), max_bits))
     tied = owners.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     tied = tied.withColumn("root", F.coalesce("root", "fingerprint"))
     first = tied.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(tied.join(first, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+    return prints.join(tied.join(first, "root").select("fingerprint", "component_id"), "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The first document, by id, of each group; all columns stay."""
-    grouped = group_documents(docs, doc_id, text)
-    kept = grouped.groupBy("root").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    """The first document, by id, of each group; all columns stay.
+
+    The documents are numbered once and stored with their numbers in the shared folder, as a second scan may
+    split its input differently and then number the rows in another way.
+    """
+    path = os.path.join(shared_dir(docs.sparkSession), "near_dedup", uuid.uuid4().hex)
+    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    key = F.struct(F.col("doc")[doc_id].alias("id"), "row")
+    grouped = group_documents(rows.select(key.alias("key"), F.col("doc")[text].alias("text")), "key", "text")
+    kept = grouped.where("doc_id.row = component_id.row").select("doc_id.row")
     return rows.join(kept, "row", "left_semi").select("doc.*")
 
 

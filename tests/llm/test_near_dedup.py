@@ -1,3 +1,4 @@
+import os
 import random
 import re
 
@@ -84,3 +85,15 @@ def test_repeated_ids_null_ids_and_empty_tables(documents):
     docs = docs.withColumn("doc_id", F.when(F.col("text").isNotNull(), F.lit(7)))
     assert near_dedup.drop_near_duplicates(docs).count() == 3
     assert near_dedup.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_documents_stay_themselves_when_a_later_scan_is_split_differently(spark, documents, tmp):
+    texts = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(40)]
+    path = os.path.join(tmp, "documents.parquet")
+    documents(texts + texts[:10]).repartition(8).write.parquet(path)
+    kept = near_dedup.drop_near_duplicates(spark.read.parquet(path))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert sorted((r.doc_id, r.text) for r in kept.collect()) == list(enumerate(texts))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
