@@ -151,11 +151,15 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: str, doc_id: str = "
     train, distinct, total = (in_words[0] or 0) + ends[0], in_words[1] + (ends[0] > 0), (in_words[2] or 0) + ends[1]
 
     weights = learn_weights(counted.where("c > 0"), vocabulary_weights(vocabulary))
-    spelled = F.pow(F.lit(10.0), lattice_log10(F.col("word"), weights))
     known = (F.col("c") > 0).cast("long").alias("known")
     base = F.log10((F.col("c") + 0.5) / (train + 0.5 * (distinct + 1))).alias("base")
-    smoothed = F.greatest((F.col("c") + distinct * F.col("spelled")) / max(train + distinct, 1), F.lit(1e-300))
-    words = counted.withColumn("spelled", spelled).select("word", "n", known, base, F.log10(smoothed).alias("score")).checkpoint()
+    # Both parts stay logarithms, as the probability of a long word is too small for a number.
+    by_count = F.log10(F.col("c") / max(train + distinct, 1))
+    by_pieces = F.col("spelled") + log10(max(distinct, 1) / max(train + distinct, 1))
+    both = by_count + F.log10(1 + F.pow(F.lit(10.0), by_pieces - by_count))
+    smoothed = F.when(F.col("c") > 0, both).otherwise(by_pieces).alias("score")
+    spelled = counted.withColumn("spelled", lattice_log10(F.col("word"), weights))
+    words = spelled.select("word", "n", known, base, smoothed).checkpoint()
 
     frequent = F.broadcast(words.where(F.col("n") > total / FREQUENT).drop("n"))
     sums = [F.count("*").alias("n"), *(F.sum(x).alias(x) for x in ("known", "base", "score"))]

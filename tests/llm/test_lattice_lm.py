@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from zlib import crc32
 
+from pyspark.sql import functions as F
+
 from incident_lake.llm import lattice_lm
 from incident_lake.llm.pretokens import tokenizer_file
 
@@ -50,6 +52,14 @@ def test_scores_equal_brute_force(spark, documents, tmp, monkeypatch):
     assert rows[7].score > rows[5].score - 5
 
 
+def test_long_new_words_score_by_their_length(documents):
+    docs = documents(["the cat sat", "日本語" * 100, "日本語" * 10_000])
+    vocabulary = tokenizer_file(lattice_lm.PIECES_FILE)
+    for learn in (F.col("doc_id") == 0, F.lit(False)):
+        score = {r.doc_id: r.score for r in lattice_lm.score_texts(docs, learn, vocabulary).collect()}
+        assert score[1] < -300 and 90 < score[2] / score[1] < 110
+
+
 def test_learned_pieces_fit_new_words_better(spark):
     syllables = ["tion", "whe", "rea", "ndo", "sti"]
     words = [a + b + c for a in syllables for b in syllables for c in syllables]
