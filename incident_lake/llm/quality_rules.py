@@ -1,8 +1,8 @@
 """Quality rules for web text: boilerplate lines that many documents of a host share.
 
 Lines are normalised and hashed, and the distinct texts that hold a line are counted per host. A line
-above the limit is boilerplate: it is removed, and a document that loses most of its words that way is
-rejected. Beside it stand the usual rules on one text alone: too few words, or mostly repeated phrases.
+that more than a share of the host's texts hold is boilerplate, unless those texts are near copies of one
+another: it is removed, and a document that loses most of its words that way is rejected. Beside it stand the usual rules on one text alone: too few words, or mostly repeated phrases.
 
 Everything is built-in column functions. A verdict depends only on a host and a text, so results meet
 the documents on those two values: repeated rows and repeated or null ids need no care. A null text
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
-MAX_TEXTS_PER_LINE = 100
+MAX_TEXTS_PER_LINE = 100  # for hosts with few texts; for others it is the share
+MAX_SHARE_PER_LINE = 0.05
 MIN_KEPT_SHARE = 0.3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -91,17 +92,33 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 def boilerplate_lines(
     docs: DataFrame, text: str = "text", host: str = "source", max_texts: int = MAX_TEXTS_PER_LINE
 ) -> DataFrame:
-    """Lines held by more than `max_texts` distinct texts of one host: (host, line, n_texts).
+    """Lines held by too many distinct texts of one host: (host, line, n_texts).
 
-    Copies of one text count once. The first grouping is by host, line and text, so a line that every
-    document holds is spread over all tasks.
+    Too many are more than `max_texts` and more than MAX_SHARE_PER_LINE of the host's distinct texts. Copies of
+    one text count once. The first grouping is by host, line and text, so a line that every document holds is
+    spread over all tasks.
+
+    Near copies share lines because they share everything. To tell them from pages with a common menu, each
+    text stands for one of its other lines, drawn by a hash with a chance that grows with its length: near
+    copies draw the same one, unless it is an edited one. So the share of different draws is about the share of
+    the texts that is their own, and below MIN_KEPT_SHARE, where removal would reject them all, the line stays.
     """
-    held = docs.select(
-        F.col(host).alias("host"), F.xxhash64(text).alias("copy"), F.explode(normal_lines(F.col(text))).alias("l")
-    )
-    held = held.where(F.col("l") != "").select("host", "copy", F.xxhash64("l").alias("line"))
-    counts = held.distinct().groupBy("host", "line").agg(F.count("*").alias("n_texts"))
-    return counts.where(F.col("n_texts") > max_texts)
+    lines = F.array_distinct(F.filter(normal_lines(F.col(text)), lambda x: x != ""))
+
+    def draw(x: Column) -> Column:
+        chance = (F.shiftrightunsigned(F.xxhash64(x), 11) + 1) / float(1 << 53)
+        return F.struct((-F.ln(chance) / F.length(x)).alias("turn"), F.xxhash64(x).alias("line"))
+
+    texts = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("copy"), F.sort_array(F.transform(lines, draw)).alias("drawn"))
+    first, second = (F.get("drawn", F.lit(i))["line"] for i in (0, 1))
+    held = texts.select("host", "copy", first.alias("first"), second.alias("second"), F.explode("drawn.line").alias("line"))
+    other = F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("other")
+    drawn = held.select("host", "copy", "line", other).distinct().groupBy("host", "line", "other").agg(F.count("*").alias("n"))
+    counts = drawn.groupBy("host", "line").agg(F.sum("n").alias("n_texts"), F.count("*").alias("n_others"))
+    counts = counts.where((F.col("n_texts") > max_texts) & (F.col("n_others") >= MIN_KEPT_SHARE * F.col("n_texts")))
+    sizes = docs.select(F.col(host).alias("h"), F.xxhash64(text).alias("copy")).distinct().groupBy("h").agg(F.count("*").alias("size"))
+    common = F.col("host").eqNullSafe(F.col("h")) & (F.col("n_texts") > MAX_SHARE_PER_LINE * F.col("size"))
+    return counts.join(sizes, common).select("host", "line", "n_texts")
 
 
 def depleted_texts(docs: DataFrame, lines: DataFrame, text: str = "text", host: str = "source") -> DataFrame:

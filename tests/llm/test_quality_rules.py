@@ -57,6 +57,21 @@ def test_copies_of_one_text_are_not_boilerplate(documents):
     assert all(r.kept for r in quality_rules.judge_documents(docs, max_texts=5).collect())
 
 
+def test_near_copies_leave_a_document(documents):
+    lines = [prose(i, 12) for i in range(12)]
+    copies = ["\n".join([*lines[: i % 12], prose(100 + i, 12), *lines[i % 12 + 1 :]]) for i in range(400)]
+    docs = documents(copies)
+    assert {r.text for r in quality_rules.clean_documents(docs).collect()} == set(copies)
+
+
+def test_the_limit_grows_with_the_host(documents):
+    """Over a hundred texts hold the line each time, but only a tenth of the host's are many."""
+    for every, lost in ((50, False), (10, True)):
+        texts = [f"{prose(i, 60)}\nRead more about this" if i % every == 0 else prose(i, 60) for i in range(6000)]
+        found = quality_rules.judge_documents(documents(texts)).where("n_lost > 0").count()
+        assert found == (6000 // every if lost else 0)
+
+
 def test_repeated_ids_null_hosts_extra_columns_and_empty_tables(documents):
     from pyspark.sql import functions as F
 
