@@ -27,10 +27,15 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes documents in no language that the labelled ones are in; fills in missing labels."""
+    """Removes documents in no language that the labelled ones are in; fills in missing labels.
+
+    Without any labelled text there is nothing to tell languages by: documents with a letter stay, as `und`.
+    """
     network = language_id.train(docs)
     found = docs.withColumn("_found", language_id.identify(F.col("text"), network))
-    known = (F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)
+    known = F.col("_found.score") >= MIN_LANGUAGE_SCORE  # 0 without a letter
+    if network.languages != [language_id.UNKNOWN]:
+        known &= F.col("_found.lang") != language_id.UNKNOWN
     return found.where(known).withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
 
 

@@ -16,6 +16,12 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, documents, tmp):
     assert sorted({r.doc_id for r in packed}) == list(range(30))
 
 
+def test_documents_stay_when_none_has_a_label(spark, documents, tmp):
+    docs = documents([("some words", None, "a"), ("日本語", None, "a"), ("12 !!", None, "a"), (None, None, "a")])
+    found = corpus_pipeline.identify_languages(spark, docs, tmp).collect()
+    assert sorted((r.doc_id, r.lang) for r in found) == [(0, "und"), (1, "und")]
+
+
 def test_empty_table(spark, documents, tmp):
     documents([]).write.parquet(os.path.join(tmp, "documents.parquet"))
     assert corpus_pipeline.run(spark, tmp).count() == 0
