@@ -107,7 +107,7 @@ class Links:
             inner = away <= middle
             if inner.all():
                 inner = away < middle
-            edge = away[inner].max()
+            edge = int(away[inner].max())
             self.across(members[inner & (away > edge - self.radius)], members[~inner & (away <= edge + self.radius)])
             self.search(members[inner])
             members = members[~inner]

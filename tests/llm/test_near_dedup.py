@@ -80,6 +80,17 @@ def test_links_of_a_shard_keep_every_group(spark, radius):
         assert [root.get(v, v) for v in values.tolist()] == expected
 
 
+def test_links_across_a_split_closer_than_the_radius():
+    """Half of the shard lies within 3 bits of the vantage point, and one of them is close to a point beyond."""
+    inner = [0, *(1 << i for i in range(38)), 0b111 << 40]
+    outer = [0b11111 << 40, *((1 << 64) - 1 - (1 << i) for i in range(39))]
+    prints = np.array([*inner[1:], *outer[1:], outer[0]], np.uint64)
+    prints = np.insert(prints, len(inner + outer) // 2, 0)
+    links = near_dedup.Links(prints, 4)
+    links.search(np.arange(len(prints)))
+    assert links.group[-1] == links.group[len(prints) // 2]
+
+
 def test_repeated_ids_null_ids_and_empty_tables(documents):
     docs = documents(["a b c d e", "a b c d e", "other words are here now", None])
     docs = docs.withColumn("doc_id", F.when(F.col("text").isNotNull(), F.lit(7)))
