@@ -27,7 +27,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes documents in no language that the labelled ones are in; fills in missing labels.
+    """Removes documents without a letter or with a low score in every labelled language; fills in missing labels.
+
+    With few labelled languages, text in another one mostly passes as the labelled one that is most like it: the
+    best of n scores is 1 / n at least.
 
     Without any labelled text there is nothing to tell languages by: documents with a letter stay, as `und`.
     """
