@@ -16,10 +16,13 @@ def parse_json_array(body: Column, element: T.StructType) -> Column:
     so a bad reply contributes no rows instead of failing the job.  Escaped
     and raw non-ASCII text decode to the same string.
     """
-    # The parser stops after the first value it can read. With brackets around it the whole
-    # text must be read, and has to hold exactly one array.
-    framed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.ArrayType(element)), STRICT)
-    return F.when(F.size(framed) == 1, framed[0])
+    # The parser stops after the first value it can read and ignores what follows. So the text has to be
+    # readable both as the only item of an array and as the only field of an object: whatever closes one
+    # of the frames early leaves the other broken.
+    in_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.ArrayType(element)), STRICT)
+    field = T.StructType([T.StructField("a", T.ArrayType(element))])
+    in_object = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), field, STRICT)
+    return F.when((F.size(in_array) == 1) & in_object["a"].isNotNull(), in_array[0])
 
 
 def read_json_array_files(spark: SparkSession, path: str, element: T.StructType) -> DataFrame:

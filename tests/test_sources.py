@@ -35,6 +35,10 @@ NOT_ONE_ARRAY = [
     '[{"name":"a"}] oops []',
     "[{'name':'a'}]",
     '[{"name":NaN}]',
+    '[{"name":"a"}]] oops',
+    '[{"name":"a"}]],[[{"name":"b"}]',
+    '[{"name":"a"}]} oops',
+    '[{"name":"a"}],"a":[{"name":"b"}]',
     '[{"name":"a"}',
     '{"name":"a"}',
     '[[{"name":"a"}]]',
