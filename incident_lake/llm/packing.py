@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,8 @@ CAPACITY = 2048
 DOCUMENT_END = 0
 GROUP_DOCUMENTS = 100_000
 SMALLEST_SHARE = 0.1
-KNOWN_WORDS = 450_000
+KNOWN_BYTES = 92 << 20  # of remembered words, twice
+WORD_BYTES = 200  # that a remembered word takes beside its letters and ids
 GROUP_CHARS = 1 << 21
 CALL_WORDS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -39,13 +40,17 @@ class WordIds:
     """Token ids of texts by a tokenizer that never joins tokens across white space.
 
     A text is cut at blanks and line ends, and each distinct part is tokenised once while it is remembered:
-    the last KNOWN_WORDS parts, and those of the generation before that still occur.
+    the last KNOWN_BYTES of parts, and those of the generation before that still occur.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, bytes] = {"": b""}
+        self.size = 0
 
     def learn(self, words: list[str]) -> None:
         for i in range(0, len(words), CALL_WORDS):
@@ -57,30 +62,39 @@ class WordIds:
             for word, end in zip(part, ends.tolist()):
                 self.known[word] = ids[start:end]
                 start = end
+            self.size += len(part) * WORD_BYTES + sum(map(len, part)) + len(ids)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text. New words of many texts are tokenised in one call."""
-        coded: list[list[bytes]] = [[] for _ in texts]
-        group: list[tuple[int, list[str]]] = []
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text in turn. New words of many texts are tokenised in one call."""
+        begun: list[bytes] = []
+        group: list[list[str] | None] = []  # words of a piece, or None where a text ends
         size = 0
-        for row, text in enumerate(texts):
+        for text in texts:
             for piece in text_pieces(text or ""):
-                group.append((row, piece.replace("\n", " ").split(" ")))
+                group.append(piece.replace("\n", " ").split(" "))
                 size += len(piece)
                 if size > GROUP_CHARS:
-                    self.add_ids(group, coded)
+                    yield from self.finish_texts(group, begun)
                     group, size = [], 0
-        self.add_ids(group, coded)
-        return [np.frombuffer(b"".join(x), "<u4") for x in coded]
-
-    def add_ids(self, group: list[tuple[int, list[str]]], coded: list[list[bytes]]) -> None:
-        if len(self.known) > KNOWN_WORDS:
-            self.older, self.known = self.known, {"": b""}
-        new = set().union(*(words for _, words in group)).difference(self.known)
-        self.known.update((word, self.older[word]) for word in new if word in self.older)
-        self.learn([word for word in new if word not in self.older])
-        for row, words in group:
-            coded[row].append(b"".join(map(self.known.__getitem__, words)))
+            group.append(None)
+        yield from self.finish_texts(group, begun)
+
+    def finish_texts(self, group: list[list[str] | None], begun: list[bytes]) -> Iterator[np.ndarray]:
+        """Ids of the texts that end in a group; those of an unfinished one are kept in `begun`."""
+        if self.size > KNOWN_BYTES:
+            self.older = self.known
+            self.forget()
+        new = set().union(*filter(None, group)).difference(self.known)
+        again = {word: self.older[word] for word in new if word in self.older}
+        self.known.update(again)
+        self.size += len(again) * WORD_BYTES + sum(map(len, again)) + sum(map(len, again.values()))
+        self.learn([word for word in new if word not in again])
+        for words in group:
+            if words is None:
+                yield np.frombuffer(b"".join(begun), "<u4")
+                begun.clear()
+            else:
+                begun.append(b"".join(map(self.known.__getitem__, words)))
 
 
 def token_pieces(text: Column, path: str, capacity: int = CAPACITY) -> Column:
@@ -94,7 +108,7 @@ def token_pieces(text: Column, path: str, capacity: int = CAPACITY) -> Column:
         words = held(("word ids", path), lambda: WordIds(path))
         for batch in batches:
             found, ends = [], [0]
-            for ids in words.encode(batch.to_pylist()):
+            for ids in words.encode(x.as_py() for x in batch):
                 ids = np.append(ids, np.uint32(DOCUMENT_END)).astype("<u4")
                 parts = [(i, ids[i : i + capacity]) for i in range(0, len(ids), capacity)]
                 found += [(start, len(part), zlib.crc32(part.tobytes())) for start, part in parts]
