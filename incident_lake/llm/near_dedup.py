@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from xxhash import xxh64_intdigest
 
+from incident_lake.llm.memory import held
 from incident_lake.workspace import shared_dir
 
 SHINGLE_WORDS = 4
@@ -57,6 +58,7 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
     @arrow_udf("bigint")
     def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held("fingerprints", lambda: None)  # lets go of what other operators remember
         for batch in batches:
             yield pa.array([text_fingerprint(x.as_py(), words) for x in batch], pa.int64())
 
