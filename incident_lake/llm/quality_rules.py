@@ -12,13 +12,16 @@ counts as empty and is rejected for having too few words; a null host is a host
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incident_lake.workspace import shared_dir
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
-MAX_TEXTS_PER_LINE = 100  # for hosts with few texts; for others it is the share
+MAX_TEXTS_PER_LINE = 10  # for hosts with few texts; for others it is the share
 MAX_SHARE_PER_LINE = 0.05
 MIN_KEPT_SHARE = 0.3
 MIN_WORDS = 50
@@ -187,16 +190,21 @@ def clean_documents(
 ) -> DataFrame:
     """The documents that the rules keep, without their boilerplate lines; all columns stay.
 
-    `n_chars` is counted anew where the text changed.
+    `n_chars` is counted anew where the text changed. The texts that hold boilerplate are stored in the shared
+    folder first. So Spark knows how many they are, and moves whole documents for the join only if they are many.
     """
-    depleted = depleted_texts(docs, boilerplate_lines(docs, text, host, max_texts), text, host)
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.coalesce(text, F.lit("")).alias("_text"))
-    rows = rows.withColumn("_whole", F.col("_text"))
-    same = F.md5("_whole").eqNullSafe(F.col("copy")) & F.col("_row")[host].eqNullSafe(F.col("host"))
+    path = os.path.join(shared_dir(docs.sparkSession), "quality_rules", uuid.uuid4().hex)
+    depleted_texts(docs, boilerplate_lines(docs, text, host, max_texts), text, host).write.parquet(path)
+    depleted = docs.sparkSession.read.parquet(path)
+    rows = docs.select(
+        F.struct(*docs.columns).alias("_row"), F.md5(text).alias("_copy"), F.coalesce(text, F.lit("")).alias("_text")
+    )
+    same = F.col("_copy").eqNullSafe(F.col("copy")) & F.col("_row")[host].eqNullSafe(F.col("host"))
     rows = measure_texts(rows).join(depleted, same, "left").where(kept(min_kept_share))
-    lines = F.arrays_zip(F.split("_whole", "\n").alias("l"), normal_lines(F.col("_whole")).alias("normal"))
+    whole = F.col("_row")[text]
+    lines = F.arrays_zip(F.split(whole, "\n").alias("l"), normal_lines(whole).alias("normal"))
     left = F.filter(lines, lambda x: ~F.array_contains("lines", F.xxhash64(x["normal"])))["l"]
-    rows = rows.withColumn("_clean", F.when(F.col("lines").isNotNull(), F.array_join(left, "\n")).otherwise(F.col("_whole")))
+    rows = rows.withColumn("_clean", F.when(F.col("lines").isNotNull(), F.array_join(left, "\n")).otherwise(whole))
     new = {text: F.col("_clean"), n_chars: F.length("_clean").cast("long")}
     return rows.select(*(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
 

@@ -52,6 +52,12 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(documents):
     assert clean[6].text == rows[6][0]
 
 
+def test_menus_of_a_small_host_go(documents):
+    menu = "Home | News | Contact"
+    docs = documents([f"{menu}\n{prose(i)}" for i in range(30)])
+    assert {r.text for r in quality_rules.clean_documents(docs).collect()} == {prose(i) for i in range(30)}
+
+
 def test_copies_of_one_text_are_not_boilerplate(documents):
     docs = documents([prose(1)] * 20)
     assert all(r.kept for r in quality_rules.judge_documents(docs, max_texts=5).collect())
