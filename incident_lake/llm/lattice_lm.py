@@ -1,9 +1,8 @@
-"""Language-model scores from word counts, with a subword lattice for what the counts don't tell.
+"""Language-model scores from a lattice of subword pieces.
 
-A word's probability is its count in the training documents, smoothed by its marginal probability under a subword
-vocabulary: the sum over all ways to spell it in pieces, by a forward recursion in log space. The vocabulary's own
-scores weight the pieces at first. They then learn from the training words, each counted once, as it is new words
-that they are needed for.
+A word's probability is its marginal probability under a subword vocabulary: the sum over all ways to spell it in
+pieces, by a forward recursion in log space. The vocabulary's own scores weight the pieces at first; then they learn
+from the words of the training documents, each counted as often as it occurs.
 
 The word table grows with the corpus and is never gathered in one place. Only words above a fixed share of all
 tokens are broadcast, which bounds how many they can be; they cover most tokens, and the rare rest is joined.
@@ -12,6 +11,7 @@ tokens are broadcast, which bounds how many they can be; they cover most tokens,
 from __future__ import annotations
 
 import os
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
 
+from incident_lake.llm.letters import lower_ascii
 from incident_lake.llm.pretokens import tokenizer_file
 from incident_lake.workspace import shared_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FREQUENT = 1_000_000  # a word is frequent above a share of 1 / FREQUENT, so fewer than FREQUENT words are
 PIECES_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
@@ -52,13 +52,13 @@ class Lattice:
     def __init__(self, weights: dict[str, float]) -> None:
         #: Weights of all pieces, and None for what only begins one.
         self.begun: dict[str, float | None] = {piece[:n]: None for piece in weights for n in range(1, len(piece))}
-        self.begun.update(weights)
-        self.byte = min(weights.values()) - log(256)
         self.go_on, self.stop = log(1 - LAST_PIECE), log(LAST_PIECE)
+        self.begun.update((piece, weight + self.go_on) for piece, weight in weights.items())
+        self.byte = min(weights.values()) - log(256)
 
     def edges(self, word: str) -> list[list[tuple[int, str, float]]]:
         """For each end the pieces that stop there: (start, piece, weight). An unknown character goes by bytes."""
-        begun, size, go_on = self.begun, len(word), self.go_on
+        begun, size = self.begun, len(word)
         found: list[list[tuple[int, str, float]]] = [[] for _ in range(size + 1)]
         for start in range(size):
             for end in range(start + 1, size + 1):
@@ -66,11 +66,14 @@ class Lattice:
                 if piece not in begun:
                     break
                 if (weight := begun[piece]) is not None:
-                    found[end].append((start, piece, weight + go_on))
-            if word[start] not in self.begun or self.begun[word[start]] is None:
-                found[start + 1].append((start, "", self.byte * len(word[start].encode()) + go_on))
+                    found[end].append((start, piece, weight))
+            if begun.get(word[start]) is None:
+                found[start + 1].append((start, "", self.by_bytes(word[start])))
         return found
 
+    def by_bytes(self, character: str) -> float:
+        return self.byte * len(character.encode()) + self.go_on
+
     def forward(self, edges: list[list[tuple[int, str, float]]]) -> list[float]:
         """Log probability of all spellings up to each place."""
         reached = [0.0]
@@ -81,14 +84,32 @@ class Lattice:
         return reached
 
     def log_probability(self, word: str) -> float:
-        return self.forward(self.edges(WORD_START + word))[-1] - self.go_on + self.stop
+        """Log probability of all spellings of a word: forward() of edges(), without keeping the edges."""
+        begun, word = self.begun, WORD_START + word
+        size = len(word)
+        stops: list[list[float]] = [[] for _ in range(size + 1)]
+        stops[0].append(0.0)
+        for start, terms in enumerate(stops):
+            reached = terms[0]
+            if len(terms) > 1:
+                top = max(terms)
+                reached = top + log(sum([exp(x - top) for x in terms]))
+            for end in range(start + 1, size + 1):
+                piece = word[start:end]
+                if piece not in begun:
+                    break
+                if (weight := begun[piece]) is not None:
+                    stops[end].append(reached + weight)
+            if start < size and begun.get(word[start]) is None:
+                stops[start + 1].append(reached + self.by_bytes(word[start]))
+        return reached - self.go_on + self.stop
 
-    def add_expected(self, word: str, counts: dict[str, float]) -> None:
-        """Add how often each piece is expected in a spelling of the word."""
+    def add_expected(self, word: str, times: int, counts: dict[str, float]) -> None:
+        """Add how often each piece is expected in the spellings of a word that occurs so many times."""
         edges = self.edges(WORD_START + word)
         reached = self.forward(edges)
-        share = [0.0] * len(reached)  # of the spellings, those that pass a place
-        share[-1] = 1.0
+        share = [0.0] * len(reached)  # of the occurrences, those that pass a place
+        share[-1] = float(times)
         for end in range(len(edges) - 1, 0, -1):
             if share[end]:
                 for start, piece, weight in edges[end]:
@@ -110,27 +131,21 @@ def lattice_log10(word: Column, weights: dict[str, float]) -> Column:
 
 
 def learn_weights(words: DataFrame, weights: dict[str, float]) -> dict[str, float]:
-    """One step of expectation maximisation over distinct words; the old weights count as PRIOR_WORDS words."""
+    """One step of expectation maximisation over words (word, c), c times each; the old weights count as PRIOR_WORDS."""
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, counts = Lattice(weights), defaultdict(float)
         for batch in batches:
-            for word in batch.column(0).to_pylist():
-                lattice.add_expected(word, counts)
+            for word, times in zip(*(column.to_pylist() for column in batch.columns)):
+                lattice.add_expected(word, times, counts)
         yield pa.RecordBatch.from_pydict({"piece": list(counts), "n": np.array(list(counts.values()), float)})
 
-    sums = words.select("word").mapInArrow(expected, "piece string, n double").groupBy("piece").agg(F.sum("n"))
+    sums = words.select("word", "c").mapInArrow(expected, "piece string, n double").groupBy("piece").agg(F.sum("n"))
     counts = {piece: n for piece, n in sums.collect() if piece}  # no more rows than the vocabulary has pieces
     total = sum(counts.values()) + PRIOR_WORDS
     return {piece: log((counts.get(piece, 0.0) + PRIOR_WORDS * exp(w)) / total) for piece, w in weights.items()}
 
 
-def lower_ascii(word: Column) -> Column:
-    """A-Z in lower case, other letters as they are."""
-    plain = F.octet_length(word) == F.length(word)
-    return F.when(plain, F.lower(word)).otherwise(F.translate(word, UPPER, LOWER))
-
-
 def tokens(docs: DataFrame, text: str, *keep: str) -> DataFrame:
     words = docs.select(*keep, F.explode(F.split(text, SPACE)).alias("word")).where(F.col("word") != "")
     return words.select(*keep, lower_ascii(F.col("word")).alias("word"))
@@ -141,36 +156,36 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: str, doc_id: str = "
 
     Texts are words and a closing token; a null text has only that one. The model learns from the documents where
     `learn` is true. base_score sums log10 of each token's count plus one half, over the sum of that; score is the
-    model's log10 probability of the text. n_known: tokens that the training documents hold.
+    model's log10 probability of the text: after each word it ends with the chance that training tokens are closing
+    ones, or goes on with a word of the lattice. n_known: tokens that the training documents hold.
+
+    The documents are numbered once and stored with their numbers in the shared folder, as another scan may split
+    its input differently and then number the rows in another way.
     """
-    shared_dir(docs.sparkSession)
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    path = os.path.join(shared_dir(docs.sparkSession), "lattice_lm", uuid.uuid4().hex)
+    given = [F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")]
+    docs.select(*given, F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    docs = docs.sparkSession.read.parquet(path)
     counted = tokens(docs, "text", "learn").groupBy("word").agg(F.count_if("learn").alias("c"), F.count("*").alias("n")).checkpoint()
     ends = docs.agg(F.count_if("learn"), F.count("*")).first()
     in_words = counted.agg(F.sum("c"), F.count_if(F.col("c") > 0), F.sum("n")).first()
     train, distinct, total = (in_words[0] or 0) + ends[0], in_words[1] + (ends[0] > 0), (in_words[2] or 0) + ends[1]
+    end = (ends[0] + 0.5) / (train + 1)
 
     weights = learn_weights(counted.where("c > 0"), vocabulary_weights(vocabulary))
     known = (F.col("c") > 0).cast("long").alias("known")
     base = F.log10((F.col("c") + 0.5) / (train + 0.5 * (distinct + 1))).alias("base")
-    # Both parts stay logarithms, as the probability of a long word is too small for a number.
-    by_count = F.log10(F.col("c") / max(train + distinct, 1))
-    by_pieces = F.col("spelled") + log10(max(distinct, 1) / max(train + distinct, 1))
-    both = by_count + F.log10(1 + F.pow(F.lit(10.0), by_pieces - by_count))
-    smoothed = F.when(F.col("c") > 0, both).otherwise(by_pieces).alias("score")
-    spelled = counted.withColumn("spelled", lattice_log10(F.col("word"), weights))
-    words = spelled.select("word", "n", known, base, smoothed).checkpoint()
+    score = (lattice_log10(F.col("word"), weights) + log10(1 - end)).alias("score")
+    words = counted.select("word", "n", known, base, score).checkpoint()
 
     frequent = F.broadcast(words.where(F.col("n") > total / FREQUENT).drop("n"))
     sums = [F.count("*").alias("n"), *(F.sum(x).alias(x) for x in ("known", "base", "score"))]
-    docs = docs.withColumn("row", F.monotonically_increasing_id())
     common = tokens(docs, "text", "row").join(frequent, "word").groupBy("row").agg(*sums)
     rare = tokens(docs, "text", "row").join(frequent, "word", "left_anti").join(words.drop("n"), "word").groupBy("row").agg(*sums)
     by_row = common.unionAll(rare).groupBy("row").agg(*(F.sum(x).alias(x) for x in ("n", "known", "base", "score")))
 
     end_base = log10((ends[0] + 0.5) / (train + 0.5 * (distinct + 1)))
-    end_score = log10((ends[0] + 0.5) / max(train + distinct, 1))
-    with_end = {"n": 1, "known": int(ends[0] > 0), "base": end_base, "score": min(end_score, 0.0)}
+    with_end = {"n": 1, "known": int(ends[0] > 0), "base": end_base, "score": log10(end)}
     full = {k: F.coalesce(k, F.lit(0)) + F.lit(v) for k, v in with_end.items()}
     return docs.select("row", "doc_id", "learn").join(by_row, "row", "left").select(
         "doc_id",

@@ -24,9 +24,9 @@ def test_lattice_sums_all_spellings():
         chance = [math.prod(pieces[x] for x in way) * 0.7 ** (len(way) - 1) * 0.3 for way in ways]
         assert math.isclose(math.exp(lattice.log_probability(word)), sum(chance))
         counts = Counter()
-        lattice.add_expected(word, counts)
+        lattice.add_expected(word, 3, counts)
         for piece in pieces:
-            expected = sum(p * way.count(piece) for p, way in zip(chance, ways)) / sum(chance)
+            expected = 3 * sum(p * way.count(piece) for p, way in zip(chance, ways)) / sum(chance)
             assert math.isclose(counts[piece], expected, abs_tol=1e-12)
     assert math.isfinite(lattice.log_probability("é" * 20_000))
 
@@ -52,6 +52,33 @@ def test_scores_equal_brute_force(spark, documents, tmp, monkeypatch):
     assert rows[7].score > rows[5].score - 5
 
 
+def test_score_is_the_sum_over_all_spellings(documents, monkeypatch):
+    monkeypatch.setattr(lattice_lm, "FREQUENT", 4)
+    pieces = {"▁": 0.1, "▁a": 0.2, "a": 0.2, "b": 0.2, "ab": 0.2, "ba": 0.1}
+    monkeypatch.setattr(lattice_lm, "vocabulary_weights", lambda path: {k: math.log(v) for k, v in pieces.items()})
+    texts = ["abba ab ab a", "ab ab ba", "A bb", None, "aab abab"]
+
+    def ways(word, weights):
+        return [(way, math.prod(weights[x] for x in way) * 0.7 ** (len(way) - 1) * 0.3) for way in spellings("▁" + word, weights)]
+
+    counts = Counter({k: lattice_lm.PRIOR_WORDS * v for k, v in pieces.items()})
+    for word in 2 * " ".join(texts[:2]).split():  # each text is there twice
+        found = ways(word, pieces)
+        for way, chance in found:
+            counts.update({x: way.count(x) * chance / sum(c for _, c in found) for x in set(way)})
+    docs = documents(texts).withColumn("row", F.lit("an extra column"))
+    scored = lattice_lm.score_texts(docs.unionAll(docs), F.col("doc_id") < 2, "")
+    assert "monotonically_increasing_id" not in scored._jdf.queryExecution().toString()
+    rows = scored.collect()
+    assert len(rows) == 2 * len(texts)
+    end = (4 + 0.5) / (18 + 1)  # 14 words and 4 ends
+    learned = {k: n / sum(counts.values()) for k, n in counts.items()}
+    for r in rows:
+        words = (texts[r.doc_id] or "").lower().split()
+        chance = math.prod((1 - end) * sum(c for _, c in ways(w, learned)) for w in words) * end
+        assert math.isclose(r.score, math.log10(chance), rel_tol=1e-9)
+
+
 def test_long_new_words_score_by_their_length(documents):
     docs = documents(["the cat sat", "日本語" * 100, "日本語" * 10_000])
     vocabulary = tokenizer_file(lattice_lm.PIECES_FILE)
@@ -63,7 +90,7 @@ def test_long_new_words_score_by_their_length(documents):
 def test_learned_pieces_fit_new_words_better(spark):
     syllables = ["tion", "whe", "rea", "ndo", "sti"]
     words = [a + b + c for a in syllables for b in syllables for c in syllables]
-    table = spark.createDataFrame([(w,) for w in words[::2]], "word string")
+    table = spark.createDataFrame([(w, 1) for w in words[::2]], "word string, c long")
     before = lattice_lm.vocabulary_weights(tokenizer_file(lattice_lm.PIECES_FILE))
     after = lattice_lm.learn_weights(table, before)
     assert math.isclose(sum(map(math.exp, after.values())), 1, rel_tol=1e-6)
