@@ -1,6 +1,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -16,6 +18,18 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, documents, tmp):
     assert sorted({r.doc_id for r in packed}) == list(range(30))
 
 
+def test_extra_columns_and_repeated_rows(spark, documents, tmp):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    docs = documents([" ".join(f"river{i}" for i in range(a, b)).translate(letters) for a, b in ((0, 90), (100, 60_000))])
+    for name in ("_found", "found", "doc", "row", "lines", "key"):
+        docs = docs.withColumn(name, F.lit(name))
+    docs = docs.unionAll(docs)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, tmp)
+        assert all(r["_found"] == "_found" and r["doc"] == "doc" for r in docs.collect())
+    assert sorted(r.doc_id for r in docs.collect()) == [0, 1]
+
+
 def test_documents_stay_when_none_has_a_label(spark, documents, tmp):
     docs = documents([("some words", None, "a"), ("日本語", None, "a"), ("12 !!", None, "a"), (None, None, "a")])
     found = corpus_pipeline.identify_languages(spark, docs, tmp).collect()
