@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import sys
 import uuid
@@ -18,6 +19,8 @@ from incident_lake.workspace import shared_dir
 
 MIN_LANGUAGE_SCORE = 0.3
 
+log = logging.getLogger(__name__)
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -35,11 +38,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     Without any labelled text there is nothing to tell languages by: documents with a letter stay, as `und`.
     """
     network = language_id.train(docs)
-    found = docs.withColumn("_found", language_id.identify(F.col("text"), network))
-    known = F.col("_found.score") >= MIN_LANGUAGE_SCORE  # 0 without a letter
+    found = docs.select(F.struct(*docs.columns).alias("doc"), language_id.identify(F.col("text"), network).alias("found"))
+    known = F.col("found.score") >= MIN_LANGUAGE_SCORE  # 0 without a letter
     if network.languages != [language_id.UNKNOWN]:
-        known &= F.col("_found.lang") != language_id.UNKNOWN
-    return found.where(known).withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
+        known &= F.col("found.lang") != language_id.UNKNOWN
+    new = {"lang": F.coalesce("doc.lang", "found.lang")}
+    return found.where(known).select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,6 +67,7 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents; each result is stored under the shared folder and read again."""
     out = os.path.join(shared_dir(spark), "corpus_pipeline", uuid.uuid4().hex)
+    log.info("results of the stages are stored in %s", out)
     docs = spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
     for i, (name, stage) in enumerate(STAGES):
         path = os.path.join(out, f"{i}-{name.replace(' ', '-')}")
@@ -72,5 +77,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
+    logging.basicConfig(level=logging.INFO)
     session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
     run(session, sys.argv[1]).groupBy().agg(F.countDistinct("sequence_id").alias("sequences"), F.sum("length").alias("tokens")).show()
