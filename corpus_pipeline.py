@@ -38,7 +38,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     Without any labelled text there is nothing to tell languages by: documents with a letter stay, as `und`.
     """
     network = language_id.train(docs)
-    found = docs.select(F.struct(*docs.columns).alias("doc"), language_id.identify(F.col("text"), network).alias("found"))
+    # Behind a generator the network reads each text once; a filter on a plain column would have it read them twice.
+    found = F.explode(F.array(language_id.identify(F.col("text"), network))).alias("found")
+    found = docs.select(F.struct(*docs.columns).alias("doc"), found)
     known = F.col("found.score") >= MIN_LANGUAGE_SCORE  # 0 without a letter
     if network.languages != [language_id.UNKNOWN]:
         known &= F.col("found.lang") != language_id.UNKNOWN
