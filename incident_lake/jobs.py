@@ -29,7 +29,7 @@ from incident_lake.functions import (
 from incident_lake.functions.dates import calendar_month, calendar_year
 from incident_lake.functions.numbers import casualty_count
 from incident_lake.operators.quality import non_empty_report, null_profile, require_non_empty, warn_on_nulls
-from incident_lake.plans import analytics, audits, bronze, daily, deliveries, gold, places, quarantine, reports, silver
+from incident_lake.plans import analytics, audits, bronze, daily, deliveries, gold, places, quarantine, reports, secondary, silver, streets
 from incident_lake.plans import collisions as coll
 from incident_lake.plans.pipeline import RawFeeds, run_full_refresh as refresh
 from incident_lake.schemas import HOLIDAY_RECORDS, SILVER_COLLISIONS, SILVER_HOLIDAYS, SILVER_WEATHER
@@ -568,6 +568,22 @@ def reporting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.reporting_delay(collision_deliveries(spark, tables_dir))
 
 
+def gold_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.gold_completeness(collision_deliveries(spark, tables_dir), S)
+
+
+def collision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.collision_history(collision_deliveries(spark, tables_dir))
+
+
+def secondary_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return secondary.secondary_crashes(raw_collisions(spark, tables_dir), S)
+
+
+def merge_street_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streets.merge_street_names(raw_collisions(spark, tables_dir))
+
+
 def corrected_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.corrected_resends(
         collision_deliveries(spark, tables_dir), silver_holidays(spark, tables_dir), silver_weather(spark, tables_dir), S
