@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 
 from incident_lake.plans.gold import daily_stats, from_min_date
 from incident_lake.settings import DEFAULT, Settings
-from incident_lake.sinks import write_partitioned
 
 
-def store_days(cells: DataFrame, path: str) -> None:
-    """Store gold cells in one folder per date, replacing what is there."""
-    write_partitioned(cells, path, ["date"])
+def store_days(cells: DataFrame, path: str, only_given: bool = False) -> None:
+    """Store gold cells in one folder per date; `only_given` leaves folders of other dates as they are.
+
+    A date has few cells, but there are thousands of dates, and each file takes its time. So the dates are dealt to a
+    fixed number of tasks; adaptive execution would join such small partitions into one.
+    """
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = cells.repartition(tasks, "date").write.mode("overwrite").partitionBy("date")
+    writer.option("partitionOverwriteMode", "dynamic" if only_given else "static").parquet(path)
 
 
 def touched_dates(new_lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -28,6 +33,4 @@ def refresh_days(
     the same new lines can be applied again after a failure.
     """
     lines = all_lines.join(touched_dates(new_lines, settings), "date", "left_semi")
-    cells = daily_stats(lines, holidays, weather, settings)
-    writer = cells.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("date").parquet(path)
+    store_days(daily_stats(lines, holidays, weather, settings), path, only_given=True)
