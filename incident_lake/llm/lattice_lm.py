@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from math import exp, log, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -34,6 +34,7 @@ PIECES_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 LAST_PIECE = 0.3  # probability that a word ends after a piece
 PRIOR_WORDS = 1000
+CALL_CHARS = 1 << 18
 
 
 @lru_cache(maxsize=2)
@@ -47,75 +48,87 @@ def vocabulary_weights(path: str) -> dict[str, float]:
 
 
 class Lattice:
-    """All spellings of a word in weighted pieces."""
+    """All spellings of words in weighted pieces, for many words at a time.
+
+    Characters and places are kept in flat arrays over all words. A word has one place more than characters.
+    """
 
     def __init__(self, weights: dict[str, float]) -> None:
-        #: Weights of all pieces, and None for what only begins one.
-        self.begun: dict[str, float | None] = {piece[:n]: None for piece in weights for n in range(1, len(piece))}
+        nodes = {"": 0}  # of the tree of all beginnings of pieces
+        for piece in weights:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes))
+        steps = sorted((nodes[x[:-1]] << 21 | ord(x[-1]), i) for x, i in nodes.items() if x)
+        self.steps, self.reached = np.array([*steps, (1 << 62, 0)], np.int64).T.copy()
+        self.piece = np.full(len(nodes), -1)
+        self.piece[[nodes[x] for x in weights]] = np.arange(len(weights))
         self.go_on, self.stop = log(1 - LAST_PIECE), log(LAST_PIECE)
-        self.begun.update((piece, weight + self.go_on) for piece, weight in weights.items())
+        self.weight = np.array([*weights.values()]) + self.go_on
         self.byte = min(weights.values()) - log(256)
 
-    def edges(self, word: str) -> list[list[tuple[int, str, float]]]:
-        """For each end the pieces that stop there: (start, piece, weight). An unknown character goes by bytes."""
-        begun, size = self.begun, len(word)
-        found: list[list[tuple[int, str, float]]] = [[] for _ in range(size + 1)]
-        for start in range(size):
-            for end in range(start + 1, size + 1):
-                piece = word[start:end]
-                if piece not in begun:
-                    break
-                if (weight := begun[piece]) is not None:
-                    found[end].append((start, piece, weight))
-            if begun.get(word[start]) is None:
-                found[start + 1].append((start, "", self.by_bytes(word[start])))
-        return found
-
-    def by_bytes(self, character: str) -> float:
-        return self.byte * len(character.encode()) + self.go_on
-
-    def forward(self, edges: list[list[tuple[int, str, float]]]) -> list[float]:
-        """Log probability of all spellings up to each place."""
-        reached = [0.0]
-        for stops in edges[1:]:
-            terms = [reached[start] + weight for start, _, weight in stops]
-            top = max(terms)
-            reached.append(top if len(terms) == 1 else top + log(sum([exp(x - top) for x in terms])))
-        return reached
-
-    def log_probability(self, word: str) -> float:
-        """Log probability of all spellings of a word: forward() of edges(), without keeping the edges."""
-        begun, word = self.begun, WORD_START + word
-        size = len(word)
-        stops: list[list[float]] = [[] for _ in range(size + 1)]
-        stops[0].append(0.0)
-        for start, terms in enumerate(stops):
-            reached = terms[0]
-            if len(terms) > 1:
-                top = max(terms)
-                reached = top + log(sum([exp(x - top) for x in terms]))
-            for end in range(start + 1, size + 1):
-                piece = word[start:end]
-                if piece not in begun:
-                    break
-                if (weight := begun[piece]) is not None:
-                    stops[end].append(reached + weight)
-            if start < size and begun.get(word[start]) is None:
-                stops[start + 1].append(reached + self.by_bytes(word[start]))
-        return reached - self.go_on + self.stop
-
-    def add_expected(self, word: str, times: int, counts: dict[str, float]) -> None:
-        """Add how often each piece is expected in the spellings of a word that occurs so many times."""
-        edges = self.edges(WORD_START + word)
-        reached = self.forward(edges)
-        share = [0.0] * len(reached)  # of the occurrences, those that pass a place
-        share[-1] = float(times)
-        for end in range(len(edges) - 1, 0, -1):
-            if share[end]:
-                for start, piece, weight in edges[end]:
-                    part = share[end] * exp(reached[start] + weight - reached[end])
-                    share[start] += part
-                    counts[piece] += part
+    def pieces_at(self, text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, size, number and weight of each piece in the text, none of them beyond the end of its word.
+
+        A character that no piece spells goes by its bytes, numbered one above the last piece.
+        """
+        start, node, found = np.arange(len(text)), np.zeros(len(text), np.int64), []
+        size, spelt = 0, np.zeros(len(text), bool)
+        while len(start):
+            step = node << 21 | text[start + size]
+            i = np.searchsorted(self.steps, step)
+            begun = self.steps[i] == step
+            start, node, size = start[begun], self.reached[i[begun]], size + 1
+            whole = self.piece[node] >= 0
+            number = self.piece[node[whole]]
+            found.append((start[whole], np.full(len(number), size), number, self.weight[number]))
+            if size == 1:
+                spelt[start[whole]] = True
+            more = start + size < ends[start]
+            start, node = start[more], node[more]
+        other = np.flatnonzero(~spelt)
+        n_bytes = 1 + np.searchsorted([0x80, 0x800, 0x10000], text[other], side="right")
+        found.append((other, np.ones_like(other), np.full(len(other), len(self.weight)), self.byte * n_bytes + self.go_on))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def spell(self, words: list[str], times: np.ndarray | None = None) -> np.ndarray:
+        """Log probability of each word over all its spellings.
+
+        Given how often each word occurs, how often each piece is expected in them instead.
+        """
+        text = np.frombuffer("".join(WORD_START + x for x in words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.array([len(x) + 1 for x in words])
+        word, ends = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes)
+        start, size, number, weight = self.pieces_at(text, ends[word])
+        stop = start + size + word[start]
+        depth = start + size - (ends - sizes)[word[start]]
+        order = np.lexsort((stop, depth))  # whatever leads to a place comes before what leads on from it
+        stop, size, weight = stop[order], size[order], weight[order]
+        first = np.flatnonzero(np.diff(stop, prepend=-1))  # of the pieces that stop at the same place
+        bounds = np.searchsorted(depth[order], np.arange(1, sizes.max() + 2))
+        heads = np.searchsorted(first, bounds)
+
+        last = ends + np.arange(len(words))
+        total = np.zeros(len(text) + len(words))  # log probability of all spellings up to a place
+        for low, high, head, after in zip(bounds, bounds[1:], heads, heads[1:]):
+            ways = total[stop[low:high] - size[low:high]] + weight[low:high]
+            total[stop[first[head:after]]] = np.logaddexp.reduceat(ways, first[head:after] - low)
+        if times is None:
+            return total[last] - self.go_on + self.stop
+
+        part = np.exp(total[stop - size] + weight - total[stop])
+        share = np.zeros(len(total))  # of the occurrences, those that pass a place
+        share[last] = times
+        for low, high in zip(bounds[-2::-1], bounds[:0:-1]):
+            part[low:high] *= share[stop[low:high]]
+            share[stop[low:high] - size[low:high]] += part[low:high]  # one stop a word here, so no start comes twice
+        return np.bincount(number[order], part, len(self.weight) + 1)[:-1]
+
+
+def by_size(words: pa.Array) -> Iterator[slice]:
+    """Slices of a batch with about CALL_CHARS characters each, and at least one word."""
+    ends = np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(ends // CALL_CHARS, prepend=-1))
+    return map(slice, cuts, [*cuts[1:], len(words)])
 
 
 def lattice_log10(word: Column, weights: dict[str, float]) -> Column:
@@ -125,7 +138,9 @@ def lattice_log10(word: Column, weights: dict[str, float]) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lattice = Lattice(weights)
         for batch in batches:
-            yield pa.array([lattice.log_probability(x) / log(10) for x in batch.to_pylist()], pa.float64())
+            words = batch.to_pylist()
+            parts = [lattice.spell(words[part]) / log(10) for part in by_size(batch)]
+            yield pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score(word)
 
@@ -134,14 +149,16 @@ def learn_weights(words: DataFrame, weights: dict[str, float]) -> dict[str, floa
     """One step of expectation maximisation over words (word, c), c times each; the old weights count as PRIOR_WORDS."""
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, counts = Lattice(weights), defaultdict(float)
+        lattice, counts = Lattice(weights), np.zeros(len(weights))
         for batch in batches:
-            for word, times in zip(*(column.to_pylist() for column in batch.columns)):
-                lattice.add_expected(word, times, counts)
-        yield pa.RecordBatch.from_pydict({"piece": list(counts), "n": np.array(list(counts.values()), float)})
+            found, times = batch["word"].to_pylist(), batch["c"].to_numpy()
+            for part in by_size(batch["word"]):
+                counts += lattice.spell(found[part], times[part])
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"piece": np.array([*weights], object)[some], "n": counts[some]})
 
     sums = words.select("word", "c").mapInArrow(expected, "piece string, n double").groupBy("piece").agg(F.sum("n"))
-    counts = {piece: n for piece, n in sums.collect() if piece}  # no more rows than the vocabulary has pieces
+    counts = dict(sums.collect())  # no more rows than the vocabulary has pieces
     total = sum(counts.values()) + PRIOR_WORDS
     return {piece: log((counts.get(piece, 0.0) + PRIOR_WORDS * exp(w)) / total) for piece, w in weights.items()}
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from incident_lake.llm import lattice_lm
@@ -19,16 +20,24 @@ def spellings(word, weights):
 def test_lattice_sums_all_spellings():
     pieces = {"▁": 0.1, "▁a": 0.2, "a": 0.2, "b": 0.2, "ab": 0.2, "ba": 0.1}
     lattice = lattice_lm.Lattice({k: math.log(v) for k, v in pieces.items()})
-    for word in ("a", "abba", "aaabab", "bababa"):
+    words = ["a", "abba", "aaabab", "b", "bababa"]
+    scores, counts = lattice.spell(words), Counter()
+    for word, score, times in zip(words, scores, range(5)):
         ways = spellings("▁" + word, pieces)
         chance = [math.prod(pieces[x] for x in way) * 0.7 ** (len(way) - 1) * 0.3 for way in ways]
-        assert math.isclose(math.exp(lattice.log_probability(word)), sum(chance))
-        counts = Counter()
-        lattice.add_expected(word, 3, counts)
-        for piece in pieces:
-            expected = 3 * sum(p * way.count(piece) for p, way in zip(chance, ways)) / sum(chance)
-            assert math.isclose(counts[piece], expected, abs_tol=1e-12)
-    assert math.isfinite(lattice.log_probability("é" * 20_000))
+        assert math.isclose(math.exp(score), sum(chance))
+        counts.update({x: times * sum(p * way.count(x) for p, way in zip(chance, ways)) / sum(chance) for x in pieces})
+    for piece, expected in zip(pieces, lattice.spell(words, np.arange(5))):
+        assert math.isclose(counts[piece], expected, abs_tol=1e-12)
+
+
+def test_unknown_characters_go_by_their_bytes():
+    lattice = lattice_lm.Lattice({"▁": math.log(0.5), "a": math.log(0.5)})
+    words = ["", "a", "é", "日", "𝄞", "é" * 20_000]
+    a, n_bytes = [0, 1, 0, 0, 0, 0], [0, 0, 2, 3, 4, 40_000]
+    for word, score, known, unknown in zip(words, lattice.spell(words), a, n_bytes):
+        expected = (1 + known) * math.log(0.5) + unknown * math.log(0.5 / 256) + len(word) * math.log(0.7) + math.log(0.3)
+        assert math.isclose(score, expected)
 
 
 def test_scores_equal_brute_force(spark, documents, tmp, monkeypatch):
@@ -94,8 +103,8 @@ def test_learned_pieces_fit_new_words_better(spark):
     before = lattice_lm.vocabulary_weights(tokenizer_file(lattice_lm.PIECES_FILE))
     after = lattice_lm.learn_weights(table, before)
     assert math.isclose(sum(map(math.exp, after.values())), 1, rel_tol=1e-6)
-    gain = [lattice_lm.Lattice(after).log_probability(w) - lattice_lm.Lattice(before).log_probability(w) for w in words[1::2]]
-    assert min(gain) > 0
+    gain = lattice_lm.Lattice(after).spell(words[1::2]) - lattice_lm.Lattice(before).spell(words[1::2])
+    assert gain.min() > 0
 
 
 def test_empty_table(spark, documents, tmp):
