@@ -66,17 +66,27 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
 
 class Links:
-    """Groups of the members of a shard, joined as the vantage-point tree meets close ones."""
+    """Groups of the members of a shard, joined as the vantage-point tree meets close ones.
+
+    Each member points at a lower one of its group, or at itself if it is the lowest.
+    """
 
     def __init__(self, prints: np.ndarray, radius: int) -> None:
         self.prints, self.radius = prints, radius
-        self.group = np.arange(len(prints))
+        self.lower = np.arange(len(prints))
+
+    def group(self, members: np.ndarray) -> np.ndarray:
+        """The lowest member of each one's group."""
+        found = self.lower[members]
+        while (self.lower[found] != found).any():
+            found = self.lower[found]
+        self.lower[members] = found
+        return found
 
-    def join(self, a: np.ndarray, b: np.ndarray) -> None:
-        for x, y in zip(a.tolist(), b.tolist()):
-            low, high = sorted((self.group[x], self.group[y]))
-            if low != high:
-                self.group[self.group == high] = low
+    def join(self, members: np.ndarray) -> None:
+        """Make one group of those of all these members."""
+        found = self.group(members)
+        self.lower[found] = found.min()
 
     def distance(self, members: np.ndarray, one: int) -> np.ndarray:
         return np.bitwise_count(self.prints[members] ^ self.prints[one])
@@ -84,24 +94,22 @@ class Links:
     def compare(self, a: np.ndarray, b: np.ndarray) -> None:
         """Join the close ones of two sets, those apart so far."""
         for part in np.array_split(a, len(a) * len(b) // 1_000_000 + 1):
-            close = np.bitwise_count(self.prints[part][:, None] ^ self.prints[b]) <= self.radius
-            close &= self.group[part][:, None] != self.group[b]
-            while close.any():
-                row = int(close.any(1).argmax())
-                near = b[close[row]]
-                self.join(np.full(len(near), part[row]), near)
-                close &= self.group[part][:, None] != self.group[b]
+            close = self.group(part)[:, None] != self.group(b)
+            if close.any():
+                close &= np.bitwise_count(self.prints[part][:, None] ^ self.prints[b]) <= self.radius
+                for row in np.flatnonzero(close.any(1)):
+                    self.join(np.append(b[close[row]], part[row]))
 
     def search(self, members: np.ndarray) -> None:
         """Join all close members of one branch."""
         while len(members) > LEAF:
             vantage = members[len(members) // 2]
             away = self.distance(members, vantage)
-            near = members[away <= self.radius]
-            self.join(np.full(len(near), vantage), near)
-            groups, sizes = np.unique(self.group[members], return_counts=True)
+            self.join(members[away <= self.radius])
+            found = self.group(members)
+            groups, sizes = np.unique(found, return_counts=True)
             if 2 * sizes.max() > len(members):  # a crowd that is linked needs no search within itself
-                crowd = self.group[members] == groups[sizes.argmax()]
+                crowd = found == groups[sizes.argmax()]
                 self.across(members[crowd], members[~crowd])
                 members = members[~crowd]
                 continue
@@ -117,7 +125,7 @@ class Links:
 
     def across(self, a: np.ndarray, b: np.ndarray) -> None:
         """Join the close ones of two branches, following only what lies within the radius of a split."""
-        if len(a) == 0 or len(b) == 0:
+        if len(a) == 0 or len(b) == 0 or len(np.unique(self.group(np.append(a, b)))) == 1:
             return
         if len(a) * len(b) <= LEAF * LEAF * 16:
             self.compare(a, b)
@@ -152,8 +160,9 @@ def shard_links(prints: np.ndarray, shards: np.ndarray, radius: int) -> pd.DataF
     for start, size in zip(starts[sizes > LEAF], sizes[sizes > LEAF]):
         links = Links(prints[start : start + size], radius)
         links.search(np.arange(size))
-        linked = links.group != np.arange(size)
-        found.append((links.prints[linked], links.prints[links.group[linked]]))
+        group = links.group(np.arange(size))
+        linked = group != np.arange(size)
+        found.append((links.prints[linked], links.prints[group[linked]]))
     a, b = (np.concatenate([np.empty(0, np.uint64), *x]).view(np.int64) for x in (zip(*found) if found else ((), ())))
     return pd.DataFrame({"a": a, "b": b})
 

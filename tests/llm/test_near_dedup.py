@@ -88,7 +88,18 @@ def test_links_across_a_split_closer_than_the_radius():
     prints = np.insert(prints, len(inner + outer) // 2, 0)
     links = near_dedup.Links(prints, 4)
     links.search(np.arange(len(prints)))
-    assert links.group[-1] == links.group[len(prints) // 2]
+    one, other = links.group(np.array([len(prints) - 1, len(prints) // 2]))
+    assert one == other
+
+
+def test_near_copies_of_one_page_that_share_a_shard_are_one_group():
+    rng = np.random.default_rng(0)
+    page = rng.integers(0, 2**63)
+    copies = {int(page), *(int(page) ^ sum(1 << int(b) for b in rng.choice(64, 3, replace=False)) for _ in range(20_000))}
+    copies = np.array(sorted(copies), np.uint64).view(np.int64)
+    links = near_dedup.shard_links(copies, np.zeros(len(copies), np.int64), 4)
+    assert set(links["b"]) == {copies.min()}
+    assert set(links["a"]) | set(links["b"]) == set(copies.tolist())
 
 
 def test_repeated_ids_null_ids_and_empty_tables(documents):
