@@ -191,7 +191,8 @@ def clean_documents(
     """The documents that the rules keep, without their boilerplate lines; all columns stay.
 
     `n_chars` is counted anew where the text changed. The texts that hold boilerplate are stored in the shared
-    folder first. So Spark knows how many they are, and moves whole documents for the join only if they are many.
+    folder first. They grow with the corpus, so whole documents are always moved to them by a merge join: a trial on
+    a small corpus then shows what a large one needs.
     """
     path = os.path.join(shared_dir(docs.sparkSession), "quality_rules", uuid.uuid4().hex)
     depleted_texts(docs, boilerplate_lines(docs, text, host, max_texts), text, host).write.parquet(path)
@@ -200,7 +201,7 @@ def clean_documents(
         F.struct(*docs.columns).alias("_row"), F.md5(text).alias("_copy"), F.coalesce(text, F.lit("")).alias("_text")
     )
     same = F.col("_copy").eqNullSafe(F.col("copy")) & F.col("_row")[host].eqNullSafe(F.col("host"))
-    rows = measure_texts(rows).join(depleted, same, "left").where(kept(min_kept_share))
+    rows = measure_texts(rows).join(depleted.hint("merge"), same, "left").where(kept(min_kept_share))
     whole = F.col("_row")[text]
     lines = F.arrays_zip(F.split(whole, "\n").alias("l"), normal_lines(whole).alias("normal"))
     left = F.filter(lines, lambda x: ~F.array_contains("lines", F.xxhash64(x["normal"])))["l"]
