@@ -9,6 +9,7 @@ import os
 import pytest
 
 from frames import collisions, holidays, weather
+from incident_lake import jobs
 from incident_lake.plans import bronze, gold, silver
 from incident_lake.plans.pipeline import RawFeeds, run_full_refresh
 from incident_lake.schemas import HOLIDAY_RESPONSES, RAW_COLLISIONS, RAW_WEATHER, SILVER_COLLISIONS
@@ -102,3 +103,14 @@ def test_whole_refresh_of_one_crash(spark, tmp):
     assert (cell.date, cell.holiday_name, cell.high_impact_holiday, cell.partial_impact_holiday) == (SATURDAY, "Ferry Day", True, False)
     assert (cell.number_of_pedestrians_killed, cell.max_temp, cell.has_rain) == (1, 18.7, False)
     assert gold.read_gold_csv(spark, lake.gold).collect() == [cell]
+
+
+def test_dates_are_stored_beside_their_text(spark, tmp):
+    days = [{"DATE": "2022-09-17"}, {"DATE": "2022-9-18"}, {"DATE": None}]
+    raw_rows(spark, RAW_WEATHER, days).write.parquet(os.path.join(tmp, "weather_daily.parquet"))
+    found, stored = jobs.parse_date_iso(spark, tmp), os.path.join(tmp, "dates")
+    found.write.parquet(stored)
+    back = found.sparkSession.read.parquet(stored)
+    assert back.columns == ["DATE", "date"]
+    assert sorted(map(tuple, back.collect())) == [("2022-09-17", SATURDAY), ("2022-9-18", SUNDAY)]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
