@@ -26,7 +26,9 @@ def timed_places(raw: DataFrame, settings: Settings) -> DataFrame:
     clock = F.regexp_extract(F.trim("crash_time"), CLOCK_PATTERN, 2).try_cast("int")
     minute = F.unix_date(date).cast("long") * 1440 + crash_hour(F.col("crash_time")) * 60 + clock
     lat, lon = (coordinate(F.col(c)).cast("double") for c in ("latitude", "longitude"))
-    lines = recent_lines(raw, settings).select("collision_id", minute.alias("minute"), lat.alias("lat"), lon.alias("lon"))
+    # A generator's columns are computed once, before any filter on them; Spark would parse the texts again in each filter.
+    parsed = F.inline(F.array(F.struct(minute.alias("minute"), lat.alias("lat"), lon.alias("lon"))))
+    lines = recent_lines(raw, settings).select("collision_id", parsed)
     lines = lines.dropna().where("abs(lat) <= 90 and abs(lon) <= 180").distinct()
     lines = lines.withColumns({"lat": F.radians("lat"), "lon": F.radians("lon")})
     lat, lon = F.col("lat"), F.col("lon")
@@ -55,22 +57,21 @@ def secondary_crashes(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     """
     lines = timed_places(raw, settings)
     axes = ("x", "y", "z")
-    earlier = lines.select(
-        *(F.col(c).alias(f"a_{c}") for c in ("collision_id", "minute", "lat", "lon")),
-        *(cell(F.col(c), CELL_METRES).alias(f"cell_{c}") for c in axes),
-        cell(F.col("minute"), SLOT_MINUTES).alias("slot"),
-    )
+    # One number stands for slot and cube: it sorts faster and moves less than four. Should two places share it, their
+    # crashes are compared in vain.
+    place = F.xxhash64("slot", *(f"cell_{c}" for c in axes)).alias("place")
+    earlier = lines.withColumns(
+        {"slot": cell(F.col("minute"), SLOT_MINUTES)} | {f"cell_{c}": cell(F.col(c), CELL_METRES) for c in axes}
+    ).select(place, *(F.col(c).alias(f"a_{c}") for c in ("collision_id", "minute", "lat", "lon")))
     later = lines.withColumn(
         "slot", F.explode(F.sequence(cell(F.col("minute") - MAX_MINUTES, SLOT_MINUTES), cell(F.col("minute") - 1, SLOT_MINUTES)))
     )
     for c in axes:
         reach = F.sequence(cell(F.col(c) - MAX_METRES, CELL_METRES), cell(F.col(c) + MAX_METRES, CELL_METRES))
         later = later.withColumn(f"cell_{c}", F.explode(reach))
-    later = later.select(
-        "slot", *(f"cell_{c}" for c in axes), *(F.col(c).alias(f"b_{c}") for c in ("collision_id", "minute", "lat", "lon"))
-    )
+    later = later.select(place, *(F.col(c).alias(f"b_{c}") for c in ("collision_id", "minute", "lat", "lon")))
     minutes = (F.col("b_minute") - F.col("a_minute")).cast("int")
-    pairs = earlier.join(later, ["slot", *(f"cell_{c}" for c in axes)]).where(
+    pairs = earlier.join(later, "place").where(
         (F.col("a_collision_id") != F.col("b_collision_id")) & minutes.between(1, MAX_MINUTES) & (metres_between("a", "b") <= MAX_METRES)
     )
     followed = pairs.groupBy(F.col("b_collision_id").alias("collision_id"), F.col("a_collision_id").alias("id")).agg(F.min(minutes).alias("m"))
