@@ -10,21 +10,22 @@ Three queries consume them, each restartable from its checkpoint:
   and place in state; with no watermark a line dated years before its
   neighbours still counts on its own date.  Holidays and weather are attached
   when gold is read, so a day's weather may arrive after its crashes.
-* ``start_latest_lines_stream`` does so where lines are corrected: it keeps the
-  latest line of every collision id, and :func:`read_latest_gold` counts those.
+* ``start_latest_lines_stream`` does so where lines are corrected: it stores each
+  batch's latest line of every collision id, and :func:`read_latest_gold` counts
+  the latest of those.  Lines carry their order of arrival, so no state is needed.
 
 The last two write what a micro-batch changed into its own ``batch_id``
 folder, replacing only that folder, so a replayed batch rewrites the same
 files.  Reads take the latest version of each key.  :func:`compact_updates`
 stores these versions as a table, after which reads skip the older batches.
 
-State holds one entry per date and place, or per id; for large volumes use the
-RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
+State holds one entry per date and place; for large volumes use the RocksDB
+state store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,12 +86,19 @@ def start_weather_stream(
     return _trigger(writer, available_now, interval).start(weather_dir)
 
 
-def _start_updates(changed: DataFrame, updates_dir: str, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
-    """Store the keys that each micro-batch changed under its ``batch_id``."""
+def _start_updates(
+    changed: DataFrame,
+    updates_dir: str,
+    checkpoint_dir: str,
+    available_now: bool,
+    interval: str,
+    per_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Store the keys that each micro-batch changed under its ``batch_id``; ``per_batch`` prepares its rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            per_batch(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -101,8 +109,16 @@ def _start_updates(changed: DataFrame, updates_dir: str, checkpoint_dir: str, av
     return _trigger(writer, available_now, interval).start()
 
 
-def latest_versions(spark: SparkSession, updates_dir: str, keys: Sequence[str], compacted: str | None = None) -> DataFrame:
-    """The latest version of every key, with its ``batch_id``.
+def _latest(versions: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row of every key that is greatest by ``order``."""
+    values = [c for c in versions.columns if c not in keys]
+    return versions.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("v")).select(*keys, "v.*")
+
+
+def latest_versions(
+    spark: SparkSession, updates_dir: str, keys: Sequence[str], compacted: str | None = None, order: str = "batch_id"
+) -> DataFrame:
+    """The latest version of every key by ``order``, with its ``batch_id``.
 
     With the table that :func:`compact_updates` stored last, only later batches are read beside it.
     """
@@ -111,16 +127,22 @@ def latest_versions(spark: SparkSession, updates_dir: str, keys: Sequence[str],
         table = spark.read.parquet(compacted)
         last = table.agg(F.max("batch_id")).first()[0]
         versions = versions.where(F.col("batch_id") > (-1 if last is None else last)).unionByName(table)
-    values = [c for c in versions.columns if c not in keys]
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, "v.*")
+    return _latest(versions, keys, order)
 
 
 def compact_updates(
-    spark: SparkSession, updates_dir: str, keys: Sequence[str], target: str, compacted: str | None = None
+    spark: SparkSession,
+    updates_dir: str,
+    keys: Sequence[str],
+    target: str,
+    compacted: str | None = None,
+    order: str = "batch_id",
 ) -> None:
-    """Store the latest version of every key at ``target``, a new folder."""
-    latest_versions(spark, updates_dir, keys, compacted).write.parquet(target)
+    """Store the latest version of every key at ``target``, a new folder.
+
+    Versions of collision lines are ordered by ``arrival_id``.
+    """
+    latest_versions(spark, updates_dir, keys, compacted, order).write.parquet(target)
 
 
 def start_daily_stats_stream(
@@ -163,9 +185,8 @@ def start_latest_lines_stream(
 ) -> StreamingQuery:
     """Maintain the latest line of every ``collision_id``, by ``arrival_id``."""
     lines = _raw_stream(spark, landing_dir, schema, None)
-    line = F.struct(*(c for c in schema.fieldNames() if c != "collision_id"))
-    latest = lines.groupBy("collision_id").agg(F.max_by(line, "arrival_id").alias("line")).select("collision_id", "line.*")
-    return _start_updates(latest, updates_dir, checkpoint_dir, available_now, interval)
+    latest = lambda batch: _latest(batch, ["collision_id"], "arrival_id")
+    return _start_updates(lines, updates_dir, checkpoint_dir, available_now, interval, latest)
 
 
 def read_latest_gold(
@@ -177,5 +198,5 @@ def read_latest_gold(
     compacted: str | None = None,
 ) -> DataFrame:
     """Gold cells in which each collision counts by its latest line only."""
-    lines = latest_versions(spark, updates_dir, ["collision_id"], compacted)
+    lines = latest_versions(spark, updates_dir, ["collision_id"], compacted, "arrival_id")
     return daily_stats(standardize_collisions(lines, settings), holidays, weather, settings)
