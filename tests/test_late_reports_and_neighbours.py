@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import holidays, weather
 from incident_lake.plans import deliveries, gold, increments, secondary, silver, streets
@@ -164,9 +165,11 @@ def test_one_record_per_line_is_read_by_many_tasks(spark, tmp):
         f.write("a,b\n" + "".join(f'{i},"x, ""y"""\n' for i in range(60_000)))
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         whole, split = (read_csv_text(spark, path, multi_line) for multi_line in (True, False))
-        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert all(x.select(F.spark_partition_id()).distinct().count() > 1 for x in (whole, split))
         assert split.distinct().count() == whole.intersect(split).count() == 60_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

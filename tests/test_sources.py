@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from incident_lake.schemas import HOLIDAY_RECORD
+from incident_lake.sources.csv import CSV_READ_OPTIONS, read_csv_text
 from incident_lake.sources.json import parse_json_array, read_json_array_files
 
 
@@ -56,3 +57,25 @@ def test_only_one_complete_array_counts(spark, tmp):
     for i, body in enumerate(bodies):
         _write(os.path.join(tmp, f"i={i}", "a.json"), body or "")
     assert {r.i for r in read_json_array_files(spark, tmp, HOLIDAY_RECORD).collect()} == {len(NOT_ONE_ARRAY)}
+
+
+def test_many_tasks_find_records_that_span_lines(spark, tmp):
+    """Small parts cut many records, some of them more than once."""
+    # Made-up cells with line breaks, quotes, commas and padding; the second file has Windows line ends.
+    cells = ['"a\nb"', '"x,""\n""\n\n"', '"c\rd\r\ne"', "", '""', "5\" pipe", '" p "', '"' + "long\n" * 2000 + '"', "é"]
+    for name, end in (("a", "\n"), ("b", "\r\n")):
+        rows = [f"{i},{cells[i % 9]},{cells[i * 7 % 8]}" for i in range(90)]
+        with open(os.path.join(tmp, f"{name}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(end.join(['id,"the text",other', *rows, ""]))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        by_one_task = spark.read.options(**CSV_READ_OPTIONS, multiLine="true").csv(os.path.join(tmp, "a.csv"))
+        expected = sorted(map(repr, by_one_task.collect()))
+        assert len(expected) == 90
+        for name, times in (("a.csv", 1), ("b.csv", 1), ("", 2)):
+            found = read_csv_text(spark, os.path.join(tmp, name))
+            assert found.columns == ["id", "the text", "other"]
+            assert sorted(map(repr, found.collect())) == sorted(expected * times)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
