@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("lake_root")
     files = [parser.add_argument(f"--{name}").dest for name in ("collisions", "weather", "holidays")]
-    parser.add_argument("--one-record-per-line", action="store_true", help="no CSV cell holds a line break: read large files in parallel")
+    parser.add_argument("--one-record-per-line", action="store_true", help="no CSV cell holds a line break: read large files without a shuffle")
     args = parser.parse_args(argv)
     given = [getattr(args, name) for name in files if getattr(args, name)]
     if len(given) != (0 if args.tables_dir else 3):
